@@ -1,0 +1,20 @@
+"""Join helpers that broadcast only sides of a proven size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``limit`` rows, else unchanged.
+
+    The check reads at most ``limit + 1`` rows, so it stays cheap for a large
+    side; beyond the bound the join falls back to a shuffle join (and AQE may
+    still convert it at run time from measured sizes).
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
