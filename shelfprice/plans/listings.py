@@ -64,9 +64,9 @@ def transform_columns(raw: DataFrame | None = None) -> list:
     ]
 
 
-def transform_listings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def transform_listings(raw: DataFrame, keep: list | None = None) -> DataFrame:
     """Raw listings to the 13-column transformed zone; ``keep`` adds raw columns in front."""
-    return raw.select(*[F.col(c) for c in keep or []], *transform_columns())
+    return raw.select(*[F.col(c) if isinstance(c, str) else c for c in keep or []], *transform_columns())
 
 
 @dataclass(frozen=True)
