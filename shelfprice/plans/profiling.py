@@ -62,13 +62,16 @@ def duplicate_row_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each identical raw row (all 20 columns)."""
-    return raw_listings(spark, folder).dropDuplicates()
+    distinct = raw_listings(spark, folder).dropDuplicates()
+    return distinct.select("asin", "product_title", "product_price", "search_term", "run_id", "fetched_at",
+                           "landed_at")
 
 
 def preview_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The first five raw rows by fetch time, asin, search term and landing time."""
     raw = raw_listings(spark, folder)
-    return raw.orderBy("fetched_at", "asin", "search_term", "landed_at").limit(5)
+    first = raw.orderBy("fetched_at", "asin", "search_term", "landed_at").limit(5)
+    return first.select("asin", "product_title", "product_price", "search_term", "fetched_at", "landed_at")
 
 
 def approx_distinct_asins(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.operators.upsert import CurrentTable
 from shelfprice.plans.listings import prepare_features, transform_listings
-from shelfprice.session import run_dir, shared_dir
+from shelfprice.session import run_dir
 from shelfprice.sources import catalog
 from shelfprice.sources.tables import RAW_LISTINGS, raw_listings, table_path
 from shelfprice.sources.zones import list_files, read_csv, read_snapshot, write_csv, write_snapshot
@@ -39,7 +39,9 @@ def snapshot_zone_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ensure_database(spark: SparkSession) -> None:
-    catalog.create_database(spark, DATABASE, os.path.join(shared_dir(spark), "catalog", f"{DATABASE}.db"))
+    """Creates the database, at a fresh folder under the shared folder, when the catalog lacks it."""
+    if not spark.catalog.databaseExists(DATABASE):
+        catalog.create_database(spark, DATABASE, os.path.join(run_dir(spark, "catalog"), f"{DATABASE}.db"))
 
 
 def publish(processed: DataFrame, transformed: DataFrame, table: str = PRODUCTS_TABLE) -> DataFrame:

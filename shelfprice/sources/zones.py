@@ -20,21 +20,27 @@ def read_snapshot(spark: SparkSession, path: str, format: str = "parquet") -> Da
     return spark.read.format(format).load(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+# Token written, unquoted, for NULL. Spark's reader compares values with the
+# null token after unquoting, so the empty string cannot double as NULL.
+NULL_TOKEN = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, null_token: str = NULL_TOKEN) -> None:
     """Headed CSV replacing the folder; text is always quoted so spaces, empties and breaks survive."""
     (df.write.mode("overwrite")
      .option("header", True)
      .option("quoteAll", True)
      .option("escape", '"')
      .option("emptyValue", '""')
-     .option("nullValue", None)
+     .option("nullValue", null_token)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True,
+             null_token: str = NULL_TOKEN) -> DataFrame:
     """Reads headed CSV, with a declared schema when given (inference otherwise).
 
     ``multi_line`` lets quoted values hold line breaks; such files are read
@@ -44,6 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
               .option("multiLine", multi_line)
               .option("escape", '"')
               .option("emptyValue", "")
+              .option("nullValue", null_token)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
