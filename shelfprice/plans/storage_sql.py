@@ -27,6 +27,8 @@ LATEST_LISTING_SNAPSHOT_SQL = """
 SELECT asin, product_title, product_price, product_original_price, run_id, fetched_at, n_seen FROM (
   SELECT *, count(*) OVER (PARTITION BY asin) AS n_seen,
          row_number() OVER (PARTITION BY asin ORDER BY fetched_at DESC, landed_at DESC, search_term ASC NULLS FIRST,
-                            product_url ASC NULLS FIRST) AS rn
+                            product_url ASC NULLS FIRST, product_title ASC NULLS FIRST,
+                            product_price ASC NULLS FIRST, product_original_price ASC NULLS FIRST,
+                            run_id ASC NULLS FIRST) AS rn
   FROM raw_listings)
 WHERE rn = 1"""
