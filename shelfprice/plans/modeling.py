@@ -27,7 +27,7 @@ from shelfprice.plans.listings import (
     prepare_features,
     transform_listings,
 )
-from shelfprice.session import run_dir
+from shelfprice.session import run_dir, shared_dir
 from shelfprice.sources.tables import raw_listings
 
 LABEL = "price"
@@ -45,6 +45,25 @@ def with_split(processed_distinct: DataFrame) -> DataFrame:
     return processed_distinct.withColumn("split", ml.keyed_split(PROCESSED_COLUMNS))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Model fitting runs many jobs over its input; a checkpoint computes the
+    cleaning and encoding once, survives the loss of executors, and gives the
+    optimizer a plain scan instead of the whole cleaning plan (whose many
+    aliased expressions make constraint inference very slow once MLlib adds
+    its own filters on top).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def split_fit_rows(processed: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """The fit set with its train/test assignment, checkpointed."""
+    split = with_split(processed.dropDuplicates()).where(ml.complete_rows(features, LABEL))
+    return checkpointed(split)
+
+
 def processed_and_state(spark: SparkSession, folder: str) -> tuple[DataFrame, FeatureState]:
     return prepare_features(transform_listings(raw_listings(spark, folder)))
 
@@ -91,7 +110,7 @@ def regression_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fit_report(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     processed, _ = processed_and_state(spark, folder)
-    rows = fit_set(processed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checkpointed(fit_set(processed))
     model = ml.build_pipeline(kind, FEATURE_COLUMNS, LABEL).fit(rows)
     scored = model.transform(rows)
     metrics = ml.regression_metrics(scored, LABEL, "prediction")
@@ -166,8 +185,7 @@ def compare_models(processed: DataFrame, kinds: list[str] = ml.MODEL_KINDS,
     stacked and measured by one grouped aggregation.
     """
     spark = processed.sparkSession
-    split = with_split(processed.dropDuplicates()).where(ml.complete_rows(features, LABEL))
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    split = split_fit_rows(processed, features)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     prep = Pipeline(stages=ml.feature_stages(features)).fit(train)
@@ -200,7 +218,6 @@ def compare_models(processed: DataFrame, kinds: list[str] = ml.MODEL_KINDS,
                      *[(float(r[m]) if r is not None and r[m] is not None else None) for m in METRICS],
                      errors.get(kind)))
     scaled_train.unpersist()
-    split.unpersist()
     return Comparison(spark.createDataFrame(rows, COMPARISON_SCHEMA), models)
 
 
@@ -252,7 +269,7 @@ def load_model(spark: SparkSession, path: str) -> PriceModel:
 def train_linear(spark: SparkSession, folder: str) -> tuple[PriceModel, DataFrame]:
     """Linear model fitted on the training split; returns it with the test rows."""
     processed, state = processed_and_state(spark, folder)
-    split = with_split(processed.dropDuplicates()).where(ml.complete_rows(FEATURE_COLUMNS, LABEL))
+    split = split_fit_rows(processed)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     pipeline = ml.build_pipeline("linear", FEATURE_COLUMNS, LABEL).fit(train)
