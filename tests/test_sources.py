@@ -116,3 +116,19 @@ def test_insert_by_position_and_by_name(spark):
     assert spark.table(f"{db}.by_position").collect()[0].asDict() == {"x": 2, "y": 1}
     assert [r.asDict() for r in spark.table(f"{db}.by_name").collect()] == [{"x": 1, "y": 2}]
     assert spark.table(f"{db}.by_name").where(F.col("x") == 1).count() == 1
+
+
+def test_fetch_search_lands_every_request(spark):
+    from shelfprice.sources.search_api import canned_transport, distinct_terms_to_fetch, fetch_search, land
+
+    # Made-up terms and canned bodies standing in for the search service.
+    terms = spark.createDataFrame([(1, "mug"), (2, "mug"), (3, "pan"), (4, "Mug ")], "term_id bigint, term string")
+    transport = canned_transport({"mug": '{"products": [{"asin": "B01"}]}'})
+    landed = land(fetch_search(distinct_terms_to_fetch(terms), transport, partitions=2),
+                  os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses"))
+    rows = {r["term"]: r for r in landed.collect()}
+    assert set(rows) == {"mug", "pan", "Mug "}
+    assert rows["mug"]["status"] == 200 and rows["mug"]["term_id"] == 1
+    assert rows["pan"]["status"] == 404 and rows["pan"]["error"] == "HTTP 404"
+    parsed = resp.listing_rows(landed.withColumn("response_id", F.col("term_id")).withColumn("run_id", F.lit(1)))
+    assert [r["asin"] for r in parsed.collect()] == ["B01"]
