@@ -9,6 +9,7 @@ over the scan, so Catalyst prunes the raw columns they do not read.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,9 @@ from shelfprice.functions.pricing import nan_to_null, price_metrics
 from shelfprice.functions.sales import parse_sales_volume
 from shelfprice.operators.encoding import OTHERS, Vocabulary, bucket_rare, fit_vocabulary, one_hot
 from shelfprice.operators.imputation import FillValue, apply_fills, fill_values
+from shelfprice.session import run_dir
 from shelfprice.sources.tables import raw_listings
+from shelfprice.sources.zones import read_snapshot, write_snapshot
 
 TRANSFORMED_COLUMNS = [
     "is_best_seller", "is_prime", "offers_count", "product_num_ratings", "product_original_price",
@@ -108,6 +111,30 @@ def prepare_features(transformed: DataFrame, state: FeatureState | None = None)
     return apply_feature_state(transformed, state), state
 
 
+def save_feature_state(spark: SparkSession, state: FeatureState, path: str) -> None:
+    """Writes the vocabulary (rank, title, column) and the fill values under ``path``."""
+    state.vocabulary.to_frame(spark).write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+    spark.createDataFrame([(f.column, f.method, f.value, f.nulls) for f in state.fills],
+                          "column_name string, method string, fill_value double, filled bigint") \
+        .write.mode("overwrite").parquet(os.path.join(path, "fills"))
+
+
+def build_transformed_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the raw zone with its declared schema and writes the 13-column transformed zone."""
+    path = os.path.join(run_dir(spark, "transformed"), "transformed_zone")
+    write_snapshot(transform_listings(raw_listings(spark, folder)), path)
+    return read_snapshot(spark, path)
+
+
+def build_processed_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the 28-column processed zone and saves the vocabulary and fill values beside it."""
+    base = run_dir(spark, "processed")
+    processed, state = prepare_features(transform_listings(raw_listings(spark, folder)))
+    write_snapshot(processed, os.path.join(base, "processed_zone"))
+    save_feature_state(spark, state, os.path.join(base, "feature_state"))
+    return read_snapshot(spark, os.path.join(base, "processed_zone"))
+
+
 def processed_listings(spark: SparkSession, folder: str) -> DataFrame:
     processed, _ = prepare_features(transform_listings(raw_listings(spark, folder)))
     return processed

@@ -25,6 +25,7 @@ from shelfprice.plans.listings import (
     PROCESSED_COLUMNS,
     FeatureState,
     prepare_features,
+    save_feature_state,
     transform_listings,
 )
 from shelfprice.session import run_dir, shared_dir
@@ -243,18 +244,12 @@ class PriceModel:
     state: FeatureState
     features: list[str]
 
-    @staticmethod
-    def fills_frame(spark: SparkSession, state: FeatureState) -> DataFrame:
-        return spark.createDataFrame([(f.column, f.method, f.value, f.nulls) for f in state.fills],
-                                     "column_name string, method string, fill_value double, filled bigint")
-
 
 def save_model(model: PriceModel, path: str) -> None:
     """Overwrites the saved pipeline, vocabulary and fill values under ``path``."""
     spark = SparkSession.getActiveSession()
     model.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
-    model.state.vocabulary.to_frame(spark).write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
-    PriceModel.fills_frame(spark, model.state).write.mode("overwrite").parquet(os.path.join(path, "fills"))
+    save_feature_state(spark, model.state, path)
 
 
 def load_model(spark: SparkSession, path: str) -> PriceModel:

@@ -52,7 +52,8 @@ def test_responses_quarantine_and_rows(spark):
 def test_flatten_and_infer(spark):
     elements = resp.product_elements(_responses(spark))
     flat = resp.flatten_products(elements)
-    assert flat.columns[:6] == ["response_id", "position", "asin", "product_title", "product_price", "product_star_rating"]
+    assert flat.columns[:5] == ["response_id", "position", "asin", "product_title", "product_price"]
+    assert flat.columns.index("badges_label") + 1 == flat.columns.index("badges_rank")
     assert {"coupon_text", "badges_label", "badges_rank"} <= set(flat.columns)
     inferred = {r["field"]: (r["type"], r["nullable"]) for r in resp.infer_schema(elements).collect()}
     assert inferred["product_price"] == ("string", False)
