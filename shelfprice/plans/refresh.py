@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.plans.listings import prepare_features, transform_listings
 from shelfprice.plans.modeling import PriceModel, compare_models, save_model
 from shelfprice.plans.storage import PRODUCTS_TABLE, publish
-from shelfprice.session import run_dir
+from shelfprice.session import shared_dir
 from shelfprice.sources.tables import raw_listings
 from shelfprice.sources.zones import read_snapshot, write_snapshot
 
@@ -37,6 +38,12 @@ def refresh(spark: SparkSession, raw: DataFrame, base: str, chosen: str = "linea
     return read_snapshot(spark, os.path.join(base, "comparison"))
 
 
+def refresh_home(spark: SparkSession, folder: str) -> str:
+    """The stable folder of one input's refresh: reruns replace what an earlier run wrote."""
+    digest = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "refresh", digest)
+
+
 def refresh_and_train(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly job over the raw zone; returns the model comparison."""
-    return refresh(spark, raw_listings(spark, folder), run_dir(spark, "refresh"))
+    return refresh(spark, raw_listings(spark, folder), refresh_home(spark, folder))
