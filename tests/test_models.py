@@ -87,3 +87,22 @@ def test_saved_model_export_and_raw_scoring_agree(spark, data_root):
     scored = score_raw(model, raw)
     assert scored.count() == raw.count()
     assert scored.where(~F.col("scored") & F.col("prediction").isNotNull()).count() == 0
+
+
+def test_scoring_keeps_records_aligned(spark, data_root):
+    from shelfprice.plans.scoring import score_decoded
+    from shelfprice.sources import records as rec
+
+    model, _, _ = modeling.saved_linear_model(spark, os.path.join(data_root, "sf0.001"))
+    first_title = model.state.vocabulary.safe_columns[0]
+    complete = ('{"is_best_seller": 0, "is_prime": 1, "offers_count": 3, "num_ratings": 120, "original_price": 20.5, '
+                '"star_rating": 4.1, "sales_volume": 300, "%s": 1}' % first_title)
+    missing = '{"is_best_seller": 0, "is_prime": 1, "offers_count": 3, "original_price": 20.5, "star_rating": 4.1}'
+    # A made-up request: three records, the middle one lacking the rating count.
+    body = "[" + ", ".join([complete, missing, complete]) + "]"
+    requests = spark.createDataFrame([(1, "function", body)], "request_id bigint, endpoint string, body string")
+    rows = sorted(score_decoded(model, rec.decode(requests)).collect(), key=lambda r: r["position"])
+    assert [r["position"] for r in rows] == [0, 1, 2]
+    assert [r["scored"] for r in rows] == [True, False, True]
+    assert rows[1]["prediction"] is None
+    assert rows[0]["prediction"] == pytest.approx(rows[2]["prediction"], rel=1e-12)
