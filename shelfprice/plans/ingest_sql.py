@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for search-term, response and run reports."""
+"""DuckDB SQL stating the results of search-term, response and run reports."""
 
 from __future__ import annotations
 

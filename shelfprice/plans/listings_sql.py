@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing cleaning and feature reports.
+"""DuckDB SQL stating the results of the listing cleaning and feature reports.
 
 Each constant states what one report returns over views named after the
 input tables (``raw_listings`` ...). They are independent restatements used

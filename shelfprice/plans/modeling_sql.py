@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for model inputs and metrics that SQL can state."""
+"""DuckDB SQL stating the results of model inputs and metrics that SQL can state."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the monitoring reports."""
+"""DuckDB SQL stating the results of the monitoring reports."""
 
 from __future__ import annotations
 

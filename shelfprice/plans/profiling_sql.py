@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-zone profiles."""
+"""DuckDB SQL stating the results of the raw-zone profiles."""
 
 from __future__ import annotations
 

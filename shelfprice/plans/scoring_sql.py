@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for scoring-request quarantine."""
+"""DuckDB SQL stating the results of scoring-request quarantine."""
 
 from __future__ import annotations
 

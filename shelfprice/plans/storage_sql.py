@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for zone round trips, the catalog and the current-listing table."""
+"""DuckDB SQL stating the results of zone round trips, the catalog and the current-listing table."""
 
 from __future__ import annotations
 
