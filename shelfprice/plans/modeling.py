@@ -56,7 +56,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     its own filters on top).
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def split_fit_rows(processed: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
