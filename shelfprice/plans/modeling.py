@@ -47,7 +47,10 @@ def with_split(processed_distinct: DataFrame) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
+    """``df`` written to the shared checkpoint folder and read back, kept in memory while used.
+
+    Callers release the memory copy with ``unpersist`` when done; the
+    checkpoint files stay the lineage, so later reads remain correct.
 
     Model fitting runs many jobs over its input; a checkpoint computes the
     cleaning and encoding once, survives the loss of executors, and gives the
@@ -113,6 +116,7 @@ def _fit_report(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     processed, _ = processed_and_state(spark, folder)
     rows = checkpointed(fit_set(processed))
     model = ml.build_pipeline(kind, FEATURE_COLUMNS, LABEL).fit(rows)
+    rows.unpersist()
     scored = model.transform(rows)
     metrics = ml.regression_metrics(scored, LABEL, "prediction")
     return metrics.select(F.lit(kind).alias("model"), F.col("n").alias("n_fit"), "rmse", "r2")
@@ -219,6 +223,7 @@ def compare_models(processed: DataFrame, kinds: list[str] = ml.MODEL_KINDS,
                      *[(float(r[m]) if r is not None and r[m] is not None else None) for m in METRICS],
                      errors.get(kind)))
     scaled_train.unpersist()
+    split.unpersist()
     return Comparison(spark.createDataFrame(rows, COMPARISON_SCHEMA), models)
 
 
@@ -268,6 +273,7 @@ def train_linear(spark: SparkSession, folder: str) -> tuple[PriceModel, DataFram
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     pipeline = ml.build_pipeline("linear", FEATURE_COLUMNS, LABEL).fit(train)
+    split.unpersist()
     return PriceModel(pipeline, state, list(FEATURE_COLUMNS)), test
 
 
