@@ -7,10 +7,11 @@ result row, so a table is scanned once however many columns are profiled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.pricing import nan_to_null
+from shelfprice.operators.ranking import row_number_global
 
 
 def _unpivot_row(row_df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -74,10 +75,10 @@ def duplicate_groups(df: DataFrame) -> DataFrame:
 
 
 def ranked_counts(counts: DataFrame, value: str, count: str) -> DataFrame:
-    """Dense 1-based rank by count descending, then value ascending with NULL last.
+    """1-based rank without gaps by count descending, then value ascending with NULL last.
 
-    The input is already one row per value, so the global ordering runs over
-    distinct values, not over rows.
+    The numbering is distributed over ranges of the ordering, so a long tail
+    of distinct values is never sorted by a single task.
     """
-    order = Window.orderBy(F.col(count).desc(), F.col(value).asc_nulls_last())
-    return counts.select(F.row_number().over(order).cast("int").alias("rank"), value, count)
+    ranked = row_number_global(counts, [F.col(count).desc(), F.col(value).asc_nulls_last()], "rank")
+    return ranked.select("rank", value, count)

@@ -84,3 +84,15 @@ def test_latest_by_key_is_order_independent(spark):
     first = latest_by_key(df.where("run_id = 3"))
     second = latest_by_key(first.unionByName(latest_by_key(df.where("run_id <> 3"))))
     assert {r["asin"]: (r["product_title"], r["n_seen"]) for r in second.collect()} == one_pass
+
+
+def test_global_row_number_matches_a_sort(spark):
+    from shelfprice.operators.ranking import row_number_global
+
+    rows = [(f"t{i % 97}", (i * 7919) % 13) for i in range(2000)]
+    df = spark.createDataFrame(rows, "t string, n int").dropDuplicates().repartition(5)
+    ranked = row_number_global(df, [F.col("n").desc(), F.col("t").asc_nulls_last()]).collect()
+    expected = sorted(((r["n"], r["t"]) for r in df.collect()), key=lambda x: (-x[0], x[1]))
+    got = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["rank"] for r in got] == list(range(1, len(expected) + 1))
+    assert [(r["n"], r["t"]) for r in got] == expected
