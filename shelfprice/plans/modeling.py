@@ -9,6 +9,7 @@ training set; their test metrics come from a single aggregation.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfprice import __version__
 from shelfprice.operators import modeling as ml
 from shelfprice.operators.encoding import Vocabulary
 from shelfprice.operators.imputation import FillValue
@@ -28,7 +30,7 @@ from shelfprice.plans.listings import (
     save_feature_state,
     transform_listings,
 )
-from shelfprice.session import run_dir, shared_dir
+from shelfprice.session import shared_dir
 from shelfprice.sources.tables import raw_listings
 
 LABEL = "price"
@@ -277,14 +279,32 @@ def train_linear(spark: SparkSession, folder: str) -> tuple[PriceModel, DataFram
     return PriceModel(pipeline, state, list(FEATURE_COLUMNS)), test
 
 
+def model_home(spark: SparkSession, folder: str) -> str:
+    """The stable folder of the saved price model trained on one input folder."""
+    digest = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "models", f"{digest}-v{__version__}")
+
+
 def saved_linear_model(spark: SparkSession, folder: str) -> tuple[PriceModel, DataFrame, str]:
-    """Fits, saves and reloads the linear model; returns the reloaded model, test rows and path."""
+    """Fits the linear model, saves it over the previous one and reloads it.
+
+    Returns the reloaded model, the held-out test rows and the model folder.
+    """
     model, test = train_linear(spark, folder)
-    path = run_dir(spark, "price-model")
+    path = model_home(spark, folder)
     save_model(model, path)
     return load_model(spark, path), test, path
 
 
+def current_price_model(spark: SparkSession, folder: str) -> PriceModel:
+    """The saved model for ``folder``; a linear model is trained and saved first when none exists."""
+    try:
+        return load_model(spark, model_home(spark, folder))
+    except Exception:  # nothing saved yet (or an unreadable leftover): train and save a fresh one
+        model, _, _ = saved_linear_model(spark, folder)
+        return model
+
+
 def save_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out prices with predictions of the saved and reloaded linear model."""
     reloaded, test, _ = saved_linear_model(spark, folder)
@@ -293,7 +313,7 @@ def save_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_linear_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Weights, intercept and scaling statistics of the saved linear model as a table."""
-    reloaded, _, _ = saved_linear_model(spark, folder)
+    reloaded = current_price_model(spark, folder)
     params = ml.linear_parameters(reloaded.pipeline, reloaded.features)
     return parameters_frame(spark, params)
 

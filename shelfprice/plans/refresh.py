@@ -8,14 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.plans.listings import prepare_features, transform_listings
-from shelfprice.plans.modeling import PriceModel, compare_models, save_model
+from shelfprice.plans.modeling import PriceModel, compare_models, model_home, save_model
 from shelfprice.plans.storage import PRODUCTS_TABLE, publish
 from shelfprice.session import shared_dir
 from shelfprice.sources.tables import raw_listings
 from shelfprice.sources.zones import read_snapshot, write_snapshot
 
 
-def refresh(spark: SparkSession, raw: DataFrame, base: str, chosen: str = "linear") -> DataFrame:
+def refresh(spark: SparkSession, raw: DataFrame, base: str, chosen: str = "linear",
+            model_path: str | None = None) -> DataFrame:
     """Rebuilds both zones, reloads the table, compares models and saves the chosen one.
 
     Each stage reads the snapshot the previous stage wrote, which cuts the
@@ -31,9 +32,9 @@ def refresh(spark: SparkSession, raw: DataFrame, base: str, chosen: str = "linea
     publish(read_snapshot(spark, processed_path), transformed)
     comparison = compare_models(spark.table(PRODUCTS_TABLE))
     if chosen in comparison.models:
-        save_model(PriceModel(comparison.models[chosen], state, list(comparison.models[chosen].stages[0]
-                                                                      .getInputCols())),
-                   os.path.join(base, "model"))
+        fitted = comparison.models[chosen]
+        save_model(PriceModel(fitted, state, list(fitted.stages[0].getInputCols())),
+                   model_path or os.path.join(base, "model"))
     comparison.table.write.mode("overwrite").parquet(os.path.join(base, "comparison"))
     return read_snapshot(spark, os.path.join(base, "comparison"))
 
@@ -46,4 +47,5 @@ def refresh_home(spark: SparkSession, folder: str) -> str:
 
 def refresh_and_train(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly job over the raw zone; returns the model comparison."""
-    return refresh(spark, raw_listings(spark, folder), refresh_home(spark, folder))
+    return refresh(spark, raw_listings(spark, folder), refresh_home(spark, folder),
+                   model_path=model_home(spark, folder))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.plans.modeling import PriceModel, saved_linear_model
+from shelfprice.plans.modeling import PriceModel, current_price_model
 from shelfprice.plans.scoring import score_decoded
 from shelfprice.session import run_dir
 from shelfprice.sources import records as rec
@@ -44,7 +44,7 @@ def scored_rows(spark: SparkSession, sink: str) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-record predictions from the streaming scorer after it has read every request."""
-    model, _, _ = saved_linear_model(spark, folder)
+    model = current_price_model(spark, folder)
     base = run_dir(spark, "stream-score")
     sink = os.path.join(base, "sink")
     score_stream(spark, model, table_path(folder, SCORE_REQUESTS), sink, os.path.join(base, "checkpoint"))
