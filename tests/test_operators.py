@@ -96,3 +96,15 @@ def test_global_row_number_matches_a_sort(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, len(expected) + 1))
     assert [(r["n"], r["t"]) for r in got] == expected
+
+
+def test_union_batches_pads_and_aligns(spark):
+    from shelfprice.operators.batches import union_batches
+
+    a = spark.createDataFrame([(1, "x")], "id int, price string")
+    b = spark.createDataFrame([(2, 3.5, True)], "id int, price double, extra boolean")
+    c = spark.createDataFrame([(1, "x")], "id int, price string")
+    out = union_batches([a, b, c])
+    assert out.schema["price"].dataType.simpleString() == "string"
+    rows = sorted((r["id"], r["price"], r["extra"]) for r in out.collect())
+    assert rows == [(1, "x", None), (1, "x", None), (2, "3.5", True)]

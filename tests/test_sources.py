@@ -133,3 +133,21 @@ def test_fetch_search_lands_every_request(spark):
     assert rows["pan"]["status"] == 404 and rows["pan"]["error"] == "HTTP 404"
     parsed = resp.listing_rows(landed.withColumn("response_id", F.col("term_id")).withColumn("run_id", F.lit(1)))
     assert [r["asin"] for r in parsed.collect()] == ["B01"]
+
+
+def test_ingest_listings_end_to_end(spark):
+    from shelfprice.plans.ingest import ingest_listings
+    from shelfprice.sources.search_api import canned_transport
+
+    # Made-up term lists: "mug" is in both lists, so it is requested once.
+    terms = spark.createDataFrame(
+        [(1, "mug", "primary", T0), (2, "pan", "secondary", T0), (3, "mug", "secondary", T0)],
+        "term_id bigint, term string, term_list string, added_at timestamp")
+    transport = canned_transport({"mug": GOOD, "pan": '{"status": "OK", "products": []}'})
+    base = tempfile.mkdtemp(prefix="ingest-test-")
+    rows, quarantine = ingest_listings(terms, transport, os.path.join(base, "landing"), os.path.join(base, "zone"),
+                                       os.path.join(base, "quarantine"))
+    assert sorted(r["asin"] for r in rows.collect()) == ["B01", "B02"]
+    assert quarantine.count() == 0
+    landed = spark.read.parquet(os.path.join(base, "landing", "primary"))
+    assert [r["term"] for r in landed.collect()] == ["mug"]
