@@ -7,7 +7,6 @@ raises. These helpers use ``try_cast`` so one bad value cannot fail a job.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from shelfprice.functions.pricing import nan_to_null
 
