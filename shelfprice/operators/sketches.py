@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.session import shared_dir
 from shelfprice.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -41,33 +42,45 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 def _partition_summaries(column: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = batch[column].dropna().value_counts()
             summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": summary.index.astype(str), "est": summary.values.astype("int64")})
+        # One extra row with a NULL item carries the number of rows this task read.
+        yield pd.DataFrame({"item": [*summary.index.astype(str), None],
+                            "est": [*summary.values.astype("int64"), rows]})
     return summarise
 
 
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Merged summary of at most ``k`` (item, est) counters over ``df[column]``."""
+def misra_gries(df: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
+    """Merged summary of at most ``k`` (item, est) counters over ``df[column]``, and the row count.
+
+    The rows are read once; the merged per-task summaries (at most ``k``
+    counters per task) are checkpointed so the final reduction does not read
+    the rows again.
+    """
+    shared_dir(df.sparkSession)
     partial = df.select(column).mapInPandas(_partition_summaries(column, k), SUMMARY_SCHEMA)
-    merged = partial.groupBy("item").agg(F.sum("est").alias("est"))
-    cut_rows = merged.orderBy(F.col("est").desc()).limit(k + 1).select("est").collect()
+    merged = partial.groupBy("item").agg(F.sum("est").alias("est")).checkpoint(eager=True)
+    total = merged.where(F.col("item").isNull()).agg(F.sum("est")).first()[0] or 0
+    counters = merged.where(F.col("item").isNotNull())
+    cut_rows = counters.orderBy(F.col("est").desc()).limit(k + 1).select("est").collect()
     cut = cut_rows[-1][0] if len(cut_rows) > k else 0
-    return merged.select("item", (F.col("est") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
+    reduced = counters.select("item", (F.col("est") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
+    return reduced, total
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error_share: float = 0.0005,
                   report_share: float | None = None) -> DataFrame:
-    """Items holding at least ``min_share`` of rows, with lower-bound estimates.
+    """Items holding at least ``min_share`` of rows, with lower-bound estimates, in one pass over ``df``.
 
     ``k`` is chosen so the estimation error is at most ``error_share`` of the
     rows; items are reported from ``report_share`` (default halfway between
-    the error bound and ``min_share``), which keeps every item above
-    ``min_share`` and drops every item below ``report_share - error_share``.
+    ``min_share`` / 2 and ``min_share``), which keeps every item above
+    ``min_share`` and drops every item below ``min_share / 2``.
     """
     k = int(1 / error_share)
     report_share = report_share if report_share is not None else (min_share + 0.5 * min_share) / 2
-    total = df.count()
-    summary = misra_gries(df, column, k)
+    summary, total = misra_gries(df, column, k)
     return summary.where(F.col("est") >= F.lit(report_share * total))

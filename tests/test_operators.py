@@ -108,3 +108,15 @@ def test_union_batches_pads_and_aligns(spark):
     assert out.schema["price"].dataType.simpleString() == "string"
     rows = sorted((r["id"], r["price"], r["extra"]) for r in out.collect())
     assert rows == [(1, "x", None), (1, "x", None), (2, "3.5", True)]
+
+
+def test_heavy_hitter_guarantees_on_listings(spark, sf001):
+    from shelfprice.plans.profiling import approx_title_heavy_hitters
+
+    raw = spark.read.parquet(f"{sf001}/raw_listings.parquet")
+    total = raw.count()
+    exact = {r[0]: r[1] for r in raw.groupBy("product_title").count().collect() if r[0] is not None}
+    got = {r["product_title"]: r["est_listings"] for r in approx_title_heavy_hitters(spark, sf001).collect()}
+    assert {t for t, n in exact.items() if n >= 0.01 * total} <= set(got)
+    assert all(exact[t] >= 0.005 * total for t in got)
+    assert all(abs(got[t] - exact[t]) <= 0.001 * total for t in got)
