@@ -106,3 +106,10 @@ def test_scoring_keeps_records_aligned(spark, data_root):
     assert [r["scored"] for r in rows] == [True, False, True]
     assert rows[1]["prediction"] is None
     assert rows[0]["prediction"] == pytest.approx(rows[2]["prediction"], rel=1e-12)
+
+
+def test_split_share_is_within_bound(spark, sf001):
+    counts = {r["split"]: r["rows"] for r in modeling.split_train_test(spark, sf001).collect()}
+    n = sum(counts.values())
+    assert n >= 10000
+    assert abs(counts["test"] - 0.3 * n) <= 0.01 * n

@@ -120,3 +120,14 @@ def test_heavy_hitter_guarantees_on_listings(spark, sf001):
     assert {t for t, n in exact.items() if n >= 0.01 * total} <= set(got)
     assert all(exact[t] >= 0.005 * total for t in got)
     assert all(abs(got[t] - exact[t]) <= 0.001 * total for t in got)
+
+
+def test_approx_distinct_products_per_run(spark, sf001):
+    from shelfprice.plans.profiling import approx_distinct_asins
+
+    raw = spark.read.parquet(f"{sf001}/raw_listings.parquet")
+    exact = {r[0]: (r[1], r[2]) for r in raw.groupBy("run_id").agg(F.count(F.lit(1)), F.count_distinct("asin")).collect()}
+    for r in approx_distinct_asins(spark, sf001).collect():
+        rows, distinct = exact[r["run_id"]]
+        assert r["rows"] == rows
+        assert abs(r["approx_products"] - distinct) <= 0.05 * distinct
