@@ -94,7 +94,7 @@ SELECT rank, title AS product_title,
 FROM suffixed
 UNION ALL
 SELECT 16, 'others', 'product_title_others',
-       (SELECT count(*) FROM raw_listings) - (SELECT coalesce(sum(listings), 0) FROM top)"""
+       CAST((SELECT count(*) FROM raw_listings) - (SELECT coalesce(sum(listings), 0) FROM top) AS BIGINT)"""
 
 BUCKET_RARE_TITLES_SQL = f"""
 WITH {TOP_TITLES_CTE.format(source="raw_listings")}
