@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -184,11 +185,13 @@ class Comparison:
 
 
 def compare_models(processed: DataFrame, kinds: list[str] = ml.MODEL_KINDS,
-                   features: list[str] = FEATURE_COLUMNS) -> Comparison:
+                   features: list[str] = FEATURE_COLUMNS, parallelism: int = 4) -> Comparison:
     """Fits every candidate on the training split and measures it on the test split.
 
     The assembler and scaler are fitted once; the scaled training rows are
-    cached and shared by all regressors. Test predictions of all models are
+    cached and shared by all regressors. Up to ``parallelism`` candidates are
+    fitted at the same time from driver threads (as MLlib's tuning classes
+    do), each as its own Spark jobs. Test predictions of all models are
     stacked and measured by one grouped aggregation.
     """
     spark = processed.sparkSession
@@ -200,17 +203,24 @@ def compare_models(processed: DataFrame, kinds: list[str] = ml.MODEL_KINDS,
     scaled_test = prep.transform(test)
     counts = split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()
     n = {r["split"]: r["n"] for r in counts}
+
+    def fit(kind: str):
+        try:
+            return kind, ml.regressor(kind, LABEL, features).fit(scaled_train), None
+        except Exception as exc:  # a candidate that cannot fit is reported, the rest still run
+            return kind, None, _short_error(exc)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(fit, kinds))
     models: dict[str, PipelineModel] = {}
     errors: dict[str, str] = {}
     predictions = []
-    for kind in kinds:
-        try:
-            fitted = ml.regressor(kind, LABEL, features).fit(scaled_train)
-        except Exception as exc:  # a candidate that cannot fit is reported, the rest still run
-            errors[kind] = _short_error(exc)
+    for kind, regressor, error in fitted:
+        if regressor is None:
+            errors[kind] = error
             continue
-        models[kind] = PipelineModel(stages=[*prep.stages, fitted])
-        predictions.append(fitted.transform(scaled_test).select(F.lit(kind).alias("model"), LABEL, "prediction"))
+        models[kind] = PipelineModel(stages=[*prep.stages, regressor])
+        predictions.append(regressor.transform(scaled_test).select(F.lit(kind).alias("model"), LABEL, "prediction"))
     metric_rows = {}
     if predictions:
         stacked = predictions[0]
