@@ -1,15 +1,14 @@
 """Fill values for missing measures: rounded means and rounded exact medians.
 
-All statistics of one table come from a single aggregation pass. Values are
-rounded half up to ``scale`` decimals (whole numbers by default); an all-NULL
-column has no fill value and stays NULL. NaN is not a missing value here;
-callers turn NaN into NULL first when they want it filled.
-
-The exact median is Spark's ``median`` aggregate, whose state per task is one
-counter per distinct value; the final merge therefore holds every distinct
-value of the column. That is small for prices in cents, but for columns with
-unbounded cardinality ``exact=False`` uses ``percentile_approx`` with a
-bounded sketch.
+Means and NULL counts come from one aggregation pass. Values are rounded half
+up to ``scale`` decimals (whole numbers by default); an all-NULL column has
+no fill value and stays NULL. NaN is not a missing value here; callers turn
+NaN into NULL first when they want it filled.
+
+Exact medians come from ``operators.quantiles.exact_medians``: a bounded
+sketch brackets the middle ranks, then only the values inside the bracket are
+grouped, so no task merges every distinct value. ``exact=False`` uses the
+sketch alone.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.operators.quantiles import exact_medians
+
 APPROX_ACCURACY = 10000
 
 
@@ -37,13 +38,18 @@ def _rounded(c, scale):
 
 def fill_values(df: DataFrame, mean_columns: list[str], median_columns: list[str], scale: int | None = 0,
                 exact: bool = True, accuracy: int = APPROX_ACCURACY) -> list[FillValue]:
-    """Mean and median fill values plus NULL counts, in one pass over ``df``."""
+    """Mean and median fill values plus NULL counts.
+
+    Means, NULL counts and approximate medians take one pass over ``df``;
+    exact medians add the two bounded passes of ``exact_medians``.
+    """
+    medians = exact_medians(df, median_columns) if exact and median_columns else {}
     stats = {}
     for c in mean_columns:
         stats[c] = ("mean", F.avg(F.col(c).cast("double")))
     for c in median_columns:
         if exact:
-            stats[c] = ("median", F.median(F.col(c).cast("double")))
+            stats[c] = ("median", F.lit(medians[c]).cast("double"))
         else:
             stats[c] = ("median", F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy))
     aggs = []

@@ -131,3 +131,25 @@ def test_approx_distinct_products_per_run(spark, sf001):
         rows, distinct = exact[r["run_id"]]
         assert r["rows"] == rows
         assert abs(r["approx_products"] - distinct) <= 0.05 * distinct
+
+
+def test_exact_medians_equal_spark_median(spark):
+    import random
+
+    from shelfprice.operators.quantiles import exact_medians
+
+    rng = random.Random(7)
+    cases = {
+        "ties": [float(rng.randint(1, 5)) for _ in range(1001)],
+        "even": [round(rng.uniform(1, 300), 2) for _ in range(2000)],
+        "skewed": [1.5] * 700 + [round(rng.lognormvariate(3, 1), 2) for _ in range(333)],
+        "single": [42.0] + [None] * 5,
+        "empty": [None] * 6,
+    }
+    width = max(len(v) for v in cases.values())
+    rows = [tuple(v[i] if i < len(v) else None for v in cases.values()) for i in range(width)]
+    df = spark.createDataFrame(rows, ", ".join(f"{k} double" for k in cases)).repartition(4)
+    got = exact_medians(df, list(cases))
+    want = df.agg(*[F.median(k).alias(k) for k in cases]).first()
+    for k in cases:
+        assert got[k] == want[k], k
