@@ -153,3 +153,25 @@ def test_exact_medians_equal_spark_median(spark):
     want = df.agg(*[F.median(k).alias(k) for k in cases]).first()
     for k in cases:
         assert got[k] == want[k], k
+
+
+def test_spread_only_touches_inputs_with_few_splits(spark):
+    from shelfprice.operators.parallelism import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(1000).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+
+
+def test_broadcast_hint_only_within_the_bound(spark):
+    from shelfprice.operators.joins import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(100)
+    left = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = left.join(broadcast_if_small(small, limit=50), left["k"] == small["id"])
+    plain = left.join(broadcast_if_small(big, limit=50), left["k"] == big["id"])
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
