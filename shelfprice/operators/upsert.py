@@ -74,6 +74,8 @@ class CurrentTable:
         new = batch
         if ledger is not None:
             new = batch.join(ledger, self.batch_col, "left_anti")
+            if new.isEmpty():  # every batch was applied before: the table stays as it is
+                return current
         candidate = latest_by_key(new, self.key)
         merged = candidate if current is None else latest_by_key(current.unionByName(candidate), self.key)
         batches = new.select(self.batch_col).distinct()

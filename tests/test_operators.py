@@ -175,3 +175,23 @@ def test_broadcast_hint_only_within_the_bound(spark):
     plain = left.join(broadcast_if_small(big, limit=50), left["k"] == big["id"])
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_current_table_ignores_reapplied_runs(spark):
+    import tempfile
+
+    from shelfprice.operators.upsert import CurrentTable
+
+    schema = ("asin string, product_title string, fetched_at string, landed_at string, "
+              "search_term string, product_url string, run_id bigint")
+    rows = [("A", "first", "2025-01-01 00:00:00", "2025-01-01 00:00:00", "x", "u", 1),
+            ("A", "second", "2025-01-08 00:00:00", "2025-01-08 00:00:00", "x", "u", 2)]
+    df = spark.createDataFrame(rows, schema).withColumns(
+        {"fetched_at": F.col("fetched_at").cast("timestamp"), "landed_at": F.col("landed_at").cast("timestamp")})
+    table = CurrentTable(spark, tempfile.mkdtemp(prefix="current-"))
+    table.upsert(df.where("run_id = 2"))
+    table.upsert(df.where("run_id = 1"))
+    once = [tuple(r) for r in table.read().collect()]
+    table.upsert(df)
+    assert [tuple(r) for r in table.read().collect()] == once
+    assert once[0][1] == "second" and once[0][-1] == 2
