@@ -68,7 +68,7 @@ def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
         a, b = _pick(below, band, lower), _pick(below, band, higher)
         if a is None or b is None:
             fallback.append(c)
-        elif lower == higher:
+        elif lower == higher or a == b:
             result[c] = a
         else:
             result[c] = (higher - position) * a + (position - lower) * b
@@ -76,3 +76,62 @@ def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
         row = df.agg(*[F.median(_value(c)).alias(c) for c in fallback]).first()
         result.update({c: row[c] for c in fallback})
     return result
+
+
+def _interpolate(position: float, a: float, b: float) -> float:
+    lower, higher = math.floor(position), math.ceil(position)
+    if lower == higher or a == b:
+        return a
+    return (higher - position) * a + (position - lower) * b
+
+
+def grouped_exact_quantiles(df: DataFrame, group: str, column: str,
+                            quantiles: list[float]) -> dict[tuple, float | None]:
+    """Exact quantiles of ``column`` per value of ``group``, as Spark's ``percentile`` computes them.
+
+    The groups must be few (their sketches and brackets are collected). Per
+    group, a fixed-size sketch brackets each wanted rank; a second pass
+    counts the rows below each bracket and groups only the values inside it.
+    Groups whose brackets miss fall back to ``percentile`` for that group.
+    """
+    width = 3.0 / SKETCH_ACCURACY
+    probes = [p for q in quantiles for p in (max(0.0, q - width), min(1.0, q + width))]
+    value = _value(column)
+    first = df.groupBy(group).agg(F.count(value).alias("n"),
+                                  F.percentile_approx(value, probes, SKETCH_ACCURACY).alias("b")).collect()
+    counts = {r[group]: r["n"] for r in first}
+    spark = df.sparkSession
+    bounds_rows = [(r[group], i, r["b"][2 * i], r["b"][2 * i + 1]) for r in first if r["n"]
+                   for i in range(len(quantiles))]
+    result: dict[tuple, float | None] = {(g, q): None for g in counts for q in quantiles}
+    if not bounds_rows:
+        return result
+    group_type = df.schema[group].dataType.simpleString()
+    bounds = spark.createDataFrame(bounds_rows, f"g {group_type}, qi int, lo double, hi double")
+    rows = df.select(F.col(group).alias("g"), value.alias("v")).where(F.col("v").isNotNull())
+    # At most (groups x quantiles) bracket rows are broadcast.
+    tagged = rows.join(F.broadcast(bounds), rows["g"].eqNullSafe(bounds["g"])).drop(bounds["g"])
+    key = F.when(F.col("v") < F.col("lo"), F.lit(_BELOW)).otherwise(F.col("v"))
+    band_rows = (tagged.where(F.col("v") <= F.col("hi"))
+                 .groupBy("g", "qi", key.alias("k")).agg(F.count(F.lit(1)).alias("n")).collect())
+    fallback = set()
+    for g in counts:
+        if not counts[g]:
+            continue
+        for i, q in enumerate(quantiles):
+            rows_gq = [(r["k"], r["n"]) for r in band_rows if r["g"] == g and r["qi"] == i]
+            below = sum(n for k, n in rows_gq if k == _BELOW)
+            band = sorted((k, n) for k, n in rows_gq if k != _BELOW)
+            position = (counts[g] - 1) * q
+            a = _pick(below, band, math.floor(position))
+            b = _pick(below, band, math.ceil(position))
+            if a is None or b is None:
+                fallback.add(g)
+            else:
+                result[(g, q)] = _interpolate(position, a, b)
+    for g in fallback:
+        cond = F.col(group).isNull() if g is None else F.col(group) == F.lit(g)
+        row = df.where(cond).agg(*[F.percentile(value, q).alias(f"q{i}") for i, q in enumerate(quantiles)]).first()
+        for i, q in enumerate(quantiles):
+            result[(g, q)] = row[f"q{i}"]
+    return result

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.pricing import nan_to_null
 from shelfprice.operators.encoding import OTHERS
+from shelfprice.operators.quantiles import grouped_exact_quantiles
 from shelfprice.plans.listings import VOCABULARY_SIZE
+from shelfprice.session import shared_dir
 from shelfprice.sources.tables import raw_listings
 
 
@@ -36,7 +38,13 @@ def price_history_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_price_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings and exact price quartiles for each of the 15 most listed titles and 'others'."""
+    """Listings and exact price quartiles for each of the 15 most listed titles and 'others'.
+
+    Quartiles come from ``grouped_exact_quantiles``: a fixed-size sketch per
+    bucket brackets each quartile's rank and only the prices inside the
+    brackets are grouped, so the large 'others' bucket never has all its
+    distinct prices merged in one task.
+    """
     raw = raw_listings(spark, folder).select("product_title", nan_to_null(F.col("product_price")).alias("price"))
     top = (raw.where(F.col("product_title").isNotNull() & (F.col("product_title") != OTHERS))
            .groupBy("product_title").agg(F.count(F.lit(1)).alias("n"))
@@ -44,11 +52,17 @@ def title_price_bands(spark: SparkSession, folder: str) -> DataFrame:
            .select(F.col("product_title").alias("top_title")))
     # At most VOCABULARY_SIZE rows are broadcast.
     joined = raw.join(F.broadcast(top), raw["product_title"] == top["top_title"], "left")
-    bucket = F.coalesce(F.col("top_title"), F.lit(OTHERS)).alias("bucket")
-    return joined.groupBy(bucket).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count("price").alias("priced"),
-        F.percentile("price", 0.25).alias("p25"),
-        F.percentile("price", 0.5).alias("median"),
-        F.percentile("price", 0.75).alias("p75"),
-    )
+    bucketed = joined.select(F.coalesce(F.col("top_title"), F.lit(OTHERS)).alias("bucket"), "price")
+    bucketed = _checkpointed(bucketed)
+    counts = bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("listings"), F.count("price").alias("priced"))
+    quartiles = grouped_exact_quantiles(bucketed, "bucket", "price", [0.25, 0.5, 0.75])
+    values = spark.createDataFrame(
+        [(g, quartiles[(g, 0.25)], quartiles[(g, 0.5)], quartiles[(g, 0.75)]) for g in {k[0] for k in quartiles}],
+        "bucket string, p25 double, median double, p75 double")
+    return counts.join(values, "bucket", "left").select("bucket", "listings", "priced", "p25", "median", "p75")
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """The bucketed prices written once to the shared checkpoint folder, read by the passes that follow."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

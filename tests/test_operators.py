@@ -195,3 +195,20 @@ def test_current_table_ignores_reapplied_runs(spark):
     table.upsert(df)
     assert [tuple(r) for r in table.read().collect()] == once
     assert once[0][1] == "second" and once[0][-1] == 2
+
+
+def test_grouped_quantiles_equal_spark_percentile(spark):
+    import random
+
+    from shelfprice.operators.quantiles import grouped_exact_quantiles
+
+    rng = random.Random(11)
+    rows = ([("big", round(rng.uniform(1, 50), 2)) for _ in range(3001)] + [("ties", 2.0)] * 40
+            + [("ties", 3.0)] * 13 + [("one", 9.5), ("nulls", None)] + [("big", None)] * 5)
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    qs = [0.25, 0.5, 0.75]
+    got = grouped_exact_quantiles(df, "g", "v", qs)
+    want = {r["g"]: r for r in df.groupBy("g").agg(*[F.percentile("v", q).alias(f"q{i}") for i, q in enumerate(qs)]).collect()}
+    for g, r in want.items():
+        for i, q in enumerate(qs):
+            assert got[(g, q)] == r[f"q{i}"], (g, q)
