@@ -46,6 +46,14 @@ def distinct_count_with_null(column: Column) -> Column:
     return F.count_distinct(column) + F.max(F.when(column.isNull(), 1).otherwise(0))
 
 
+def uniqueness_ratio(df: DataFrame, column: str) -> DataFrame:
+    """rows, distinct values (NULL counted once) and their ratio; the ratio is NULL for no rows."""
+    agg = df.agg(F.count(F.lit(1)).alias("rows"),
+                 distinct_count_with_null(F.col(column)).cast("bigint").alias("distinct"))
+    return agg.select("rows", F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
+                      F.try_divide(F.col("distinct").cast("double"), F.col("rows")).alias("ratio"))
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """(column_name, ordinal, data_type, nulls) for every column, from one aggregation."""
     fields = df.schema.fields

@@ -33,11 +33,8 @@ def title_distinct_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def asin_uniqueness_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct product ids and their ratio: is asin a key?"""
-    raw = raw_listings(spark, folder)
-    agg = raw.agg(F.count(F.lit(1)).alias("rows"),
-                  prof.distinct_count_with_null(F.col("asin")).cast("bigint").alias("distinct_asin"))
-    return agg.select("rows", "distinct_asin",
-                      F.try_divide(F.col("distinct_asin").cast("double"), F.col("rows")).alias("ratio"))
+    ratio = prof.uniqueness_ratio(raw_listings(spark, folder), "asin")
+    return ratio.select("rows", F.col("distinct").alias("distinct_asin"), "ratio")
 
 
 def title_value_counts(spark: SparkSession, folder: str) -> DataFrame:

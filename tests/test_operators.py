@@ -212,3 +212,11 @@ def test_grouped_quantiles_equal_spark_percentile(spark):
     for g, r in want.items():
         for i, q in enumerate(qs):
             assert got[(g, q)] == r[f"q{i}"], (g, q)
+
+
+def test_uniqueness_ratio_of_empty_table_is_null(spark):
+    empty = spark.createDataFrame([], "asin string")
+    row = prof.uniqueness_ratio(empty, "asin").first()
+    assert (row["rows"], row["distinct"], row["ratio"]) == (0, 0, None)
+    row = prof.uniqueness_ratio(spark.createDataFrame([("a",), ("a",), (None,)], "asin string"), "asin").first()
+    assert (row["rows"], row["distinct"]) == (3, 2) and abs(row["ratio"] - 2 / 3) < 1e-12
