@@ -56,7 +56,7 @@ class WordTokenizer:
 _LOADED: dict[int, WordTokenizer] = {}
 
 
-def _tokenizer(definition: str) -> WordTokenizer:
+def tokenizer_of(definition: str) -> WordTokenizer:
     """This worker's tokenizer, kept from task to task."""
     key = zlib.crc32(definition.encode())
     if key not in _LOADED:
@@ -84,7 +84,7 @@ def pack(docs: DataFrame, tokenizer_file: str, with_ids: bool = True) -> DataFra
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = tokenizer_of(definition.value)
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
