@@ -12,6 +12,7 @@ def test_stages(spark, tmp_path):
     items = [prose(rng, 40) for _ in range(5)]
     passage = " ".join(prose(rng, 9) for _ in range(8))
     texts = {i: prose(rng, 150) for i in range(120)}
+    texts[3] = texts[3].replace(".", "")  # one long line, which only the document join can compare
     junk = {i: " ".join(w for w in prose(rng, 12).split() for _ in range(20)) for i in range(120, 180)}
     copies = {200: edited(rng, texts[3], 2), 201: texts[4]}
     leaks = {210: texts[5][:300] + " " + items[1] + " " + prose(rng, 50)}
