@@ -26,7 +26,8 @@ def train_labeller(sentences: list[str], layouts: int = LAYOUTS, seed: int = 7)
 
 def _sentences(pages: DataFrame) -> list[str]:
     """Sentences of a bounded number of pages, chosen by a hash of their address."""
-    rows = pages.select("html").where("html is not null").orderBy(F.xxhash64("page_id", "url")).limit(SENTENCE_PAGES).collect()
+    chosen = pages.select("page_id", "url").distinct().orderBy(F.xxhash64("page_id", "url")).limit(SENTENCE_PAGES)
+    rows = pages.join(F.broadcast(chosen), ["page_id", "url"]).select("html").where("html is not null").limit(SENTENCE_PAGES).collect()
     found = [s.strip() for r in rows for b in blocks(r["html"][:100_000]) for s in b.text.split(". ") if len(s) < 400]
     return sorted({s if s.endswith(".") else s + "." for s in found if len(s) > 1}) or ["Some words stand here."]
 

@@ -8,7 +8,9 @@ made of sequences of one ``length``.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,37 +22,48 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 _KNOWN_WORDS = 1 << 20  # words whose tokens a worker remembers
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,!?;:]+)")
 
 
 class WordTokenizer:
     """Tokenises whole texts word by word, remembering words.
 
-    Gives the ids of the tokenizer itself for tokenizers that split at white
-    space before they merge and drop the white space.
+    Gives the ids of the tokenizer itself for tokenizers that ignore case,
+    split at white space and between letters and marks before they merge, and
+    drop the white space.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _tokens(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each word."""
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        if new := [w for w in words if w not in self.known]:
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [self.known[w] for w in words]
+        self.words: dict[str, bytes] = {}  # little-endian 32-bit ids of words as they stand in texts
+        self.pieces: dict[str, bytes] = {}  # of lower-case runs of letters, of marks after them, and of all other words
+
+    def _learn(self, words: list[str]) -> None:
+        for known in (self.words, self.pieces):
+            if len(known) > _KNOWN_WORDS:
+                known.clear()
+        split = [(m[1].lower(), m[2]) if (m := _PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
+        new = [p for p in {p for pair in split for p in pair} if p not in self.pieces]
+        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            self.pieces[piece] = array("I", found.ids).tobytes()
+        self.words.update((w, self.pieces[a] + self.pieces[b]) for w, (a, b) in zip(words, split))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers; null counts as empty."""
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
-        coded = words.flatten().dictionary_encode()
-        tokens = self._tokens(coded.dictionary.to_pylist())
-        codes, ends = coded.indices.to_pylist(), words.offsets.to_numpy() - words.offsets[0].as_py()
-        return [b"".join([tokens[c] for c in codes[a:b]]) for a, b in zip(ends, ends[1:])]
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn([w for w in words if w not in self.words])
+        tokens = [self.words[w] for w in words]
+        ids = np.frombuffer(b"".join(tokens), "<u4")
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+        starts, codes = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes[codes])))
+        laid = ids[np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [laid[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
 _LOADED: dict[int, WordTokenizer] = {}

@@ -67,7 +67,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> RuleModel:
     chosen = (labels.select("doc_id", F.col("label").cast("double").alias("label")).where("doc_id is not null and label in (0, 1)")
               .orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(FIT_ROWS))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by FIT_ROWS
-            .select("label", text_statistics("text").alias("s")).persist())
+            .select("label", text_statistics("text").alias("s")).repartition(1).persist())  # few small rows, many passes
     try:
         kinds = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
         if len(kinds) < 2:
