@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.llm.columns import let
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 RADIUS = 9
@@ -30,10 +32,13 @@ def words(text: Column) -> Column:
 
 def fingerprint(tokens: Column) -> Column:
     """A bit for each of 60 hash bits that most words have."""
-    hashed = F.transform(tokens, lambda w: F.xxhash64(w))
-    bit = lambda b: F.aggregate(hashed, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int")) * 2 > F.size(tokens)
-    return F.aggregate(F.sequence(F.lit(0), F.lit((RADIUS + 1) * BLOCK_BITS - 1)), F.lit(0).cast("long"),
-                       lambda found, b: found + F.when(bit(b), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0)))
+
+    def combined(hashed: Column) -> Column:
+        bit = lambda b: F.aggregate(hashed, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int")) * 2 > F.size(hashed)
+        return F.aggregate(F.sequence(F.lit(0), F.lit((RADIUS + 1) * BLOCK_BITS - 1)), F.lit(0).cast("long"), lambda found, b: (
+            found + F.when(bit(b), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0))))
+
+    return let(F.transform(tokens, lambda w: F.xxhash64(w)), combined)
 
 
 def _blocks(print_column: str) -> Column:
@@ -44,15 +49,15 @@ def _blocks(print_column: str) -> Column:
 
 def shingles(tokens: Column) -> Column:
     """Runs of words as texts; fewer words than a run are one."""
-    last = F.greatest(F.size(tokens) - SHINGLE_WORDS + 1, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(tokens, i, SHINGLE_WORDS), " "))
+    return let(tokens, lambda t: F.transform(F.sequence(F.lit(1), F.greatest(F.size(t) - SHINGLE_WORDS + 1, F.lit(1))),
+                                             lambda i: F.array_join(F.slice(t, i, SHINGLE_WORDS), " ")))
 
 
 def similarity(one: Column, two: Column) -> Column:
     """Summed smaller counts over summed larger counts of two lists of shingles."""
     count = lambda items, s: F.size(F.filter(items, lambda x: x == s))
-    both = F.aggregate(F.array_distinct(one), F.lit(0), lambda n, s: n + F.least(count(one, s), count(two, s)))
-    return both / (F.size(one) + F.size(two) - both)
+    both = lambda a, b: F.aggregate(F.array_distinct(a), F.lit(0), lambda n, s: n + F.least(count(a, s), count(b, s)))
+    return let(one, lambda a: let(two, lambda b: let(both(a, b), lambda n: n / (F.size(a) + F.size(b) - n))))
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -83,8 +88,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spots = (texts.select("doc_id", F.posexplode(words(F.col("text"))).alias("pos", "word")).join(_places(items), "word")
              .select("doc_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "size").distinct()
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spots")))
-    windows = (texts.join(spots, "doc_id").select("doc_id", "spots", words(F.col("text")).alias("all"))
-               .select("doc_id", F.explode(F.transform("spots", lambda s: F.slice("all", s["start"] + 1, s["size"]))).alias("window"))
+    cut = let(words(F.col("text")), lambda all_words: F.transform("spots", lambda s: F.slice(all_words, s["start"] + 1, s["size"])))
+    windows = (texts.join(spots, "doc_id").select("doc_id", F.explode(cut).alias("window"))
                .withColumn("print", fingerprint(F.col("window"))))
     known = items.select("item_id", F.col("tokens"), F.col("print").alias("item_print"), F.explode(_blocks("print")).alias("block"))
     near = (windows.withColumn("block", F.explode(_blocks("print"))).join(known, "block")
