@@ -43,7 +43,7 @@ def value_domains(df: DataFrame, columns: list[str], as_type: str = "int") -> Da
 
 def distinct_count_with_null(column: Column) -> Column:
     """Distinct values counting NULL as one value (count_distinct alone skips NULL)."""
-    return F.count_distinct(column) + F.max(F.when(column.isNull(), 1).otherwise(0))
+    return F.count_distinct(column) + F.coalesce(F.max(F.when(column.isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def uniqueness_ratio(df: DataFrame, column: str) -> DataFrame:

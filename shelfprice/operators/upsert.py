@@ -5,20 +5,18 @@ later ``landed_at``, then smaller ``search_term``, then smaller
 ``product_url`` (then the remaining values, so the choice is total). Picking
 the winner is ``min_by`` over an ordering struct, which Spark aggregates
 partially on the map side: a key holding a large share of the rows costs one
-small partial state per task, not one giant group. Because the winner rule is
-a total order and ``n_seen`` is a sum, applying batches in any order gives
-the same table as one pass over all rows. Applied batch ids are kept in a
-ledger next to the table, so re-applying a batch changes nothing.
+small partial state per task, not one giant group. The table keeps one part
+per batch with that batch's winners, so applying a batch again replaces its
+part: rows that landed late are taken in, and nothing counts twice.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfprice.session import path_exists
+
 TIE_BREAK = ["fetched_at", "landed_at", "search_term", "product_url"]
 
 
@@ -34,55 +32,34 @@ def winner_order(columns: list[str]) -> Column:
     )
 
 
-def latest_by_key(rows: DataFrame, key: str = "asin", count_col: str = "n_seen") -> DataFrame:
-    """One row per key: the winning row's columns and how many rows the key had."""
+def latest_by_key(rows: DataFrame, *keys: str, count_col: str = "n_seen") -> DataFrame:
+    """One row per key (``asin`` unless given): the winning row's columns and how many rows the key had."""
+    keys = keys or ("asin",)
     columns = [c for c in rows.columns if c != count_col]
     weight = F.col(count_col) if count_col in rows.columns else F.lit(1).cast("bigint")
-    value_cols = [c for c in columns if c != key]
-    grouped = rows.groupBy(key).agg(
+    value_cols = [c for c in columns if c not in keys]
+    grouped = rows.groupBy(*keys).agg(
         F.min_by(F.struct(*[F.col(c) for c in value_cols]), winner_order(columns)).alias("w"),
         F.sum(weight).alias(count_col),
     )
-    return grouped.select(key, *[F.col("w").getField(c).alias(c) for c in value_cols], count_col)
+    return grouped.select(*[F.col(c) if c in keys else F.col("w").getField(c).alias(c) for c in columns], count_col)
 
 
 class CurrentTable:
-    """A versioned current-state table: each upsert writes a new version folder."""
+    """Current rows by key, kept as one part per batch under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str = "asin", batch_col: str = "run_id"):
         self.spark, self.path, self.key, self.batch_col = spark, path, key, batch_col
 
-    def _versions(self) -> list[str]:
-        pointer = os.path.join(self.path, "_current")
-        try:
-            rows = self.spark.read.text(pointer).collect()
-        except Exception:  # no pointer yet: the table is empty
-            return []
-        return [r[0] for r in rows]
-
     def read(self) -> DataFrame | None:
-        versions = self._versions()
-        return self.spark.read.parquet(os.path.join(self.path, versions[-1], "table")) if versions else None
-
-    def applied(self) -> DataFrame | None:
-        versions = self._versions()
-        return self.spark.read.parquet(os.path.join(self.path, versions[-1], "ledger")) if versions else None
+        """The winners over all parts; None before the first upsert."""
+        if not path_exists(self.spark, self.path):
+            return None
+        return latest_by_key(self.spark.read.parquet(self.path).drop("part"), self.key)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
-        """Merges ``batch`` rows whose batch id is not yet applied; returns the new table."""
-        current, ledger = self.read(), self.applied()
-        new = batch
-        if ledger is not None:
-            new = batch.join(ledger, self.batch_col, "left_anti")
-            if new.isEmpty():  # every batch was applied before: the table stays as it is
-                return current
-        candidate = latest_by_key(new, self.key)
-        merged = candidate if current is None else latest_by_key(current.unionByName(candidate), self.key)
-        batches = new.select(self.batch_col).distinct()
-        ledger_out = batches if ledger is None else ledger.unionByName(batches).distinct()
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, version, "table"))
-        ledger_out.write.mode("overwrite").parquet(os.path.join(self.path, version, "ledger"))
-        self.spark.createDataFrame([(v,) for v in [*self._versions(), version]], "value string") \
-            .coalesce(1).write.mode("overwrite").text(os.path.join(self.path, "_current"))
+        """Replaces the parts of all batches in ``batch``, which holds every row of each; returns the new table."""
+        winners = latest_by_key(batch, self.key, self.batch_col).withColumn("part", F.col(self.batch_col))
+        (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part")
+         .parquet(self.path))
         return self.read()

@@ -9,7 +9,6 @@ training set; their test metrics come from a single aggregation.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -31,7 +30,7 @@ from shelfprice.plans.listings import (
     save_feature_state,
     transform_listings,
 )
-from shelfprice.session import shared_dir
+from shelfprice.session import folder_digest, path_exists, shared_dir
 from shelfprice.sources.tables import raw_listings
 
 LABEL = "price"
@@ -208,7 +207,7 @@ def compare_models(processed: DataFrame, kinds: list[str] = ml.MODEL_KINDS,
         try:
             return kind, ml.regressor(kind, LABEL, features).fit(scaled_train), None
         except Exception as exc:  # a candidate that cannot fit is reported, the rest still run
-            return kind, None, _short_error(exc)
+            return kind, None, _error_text(exc)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         fitted = list(pool.map(fit, kinds))
@@ -239,9 +238,8 @@ def compare_models(processed: DataFrame, kinds: list[str] = ml.MODEL_KINDS,
     return Comparison(spark.createDataFrame(rows, COMPARISON_SCHEMA), models)
 
 
-def _short_error(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0][:500] if text else type(exc).__name__
+def _error_text(exc: Exception) -> str:
+    return str(exc).strip() or type(exc).__name__
 
 
 def compare_price_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,10 +287,9 @@ def train_linear(spark: SparkSession, folder: str) -> tuple[PriceModel, DataFram
     return PriceModel(pipeline, state, list(FEATURE_COLUMNS)), test
 
 
-def model_home(spark: SparkSession, folder: str) -> str:
-    """The stable folder of the saved price model trained on one input folder."""
-    digest = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "models", f"{digest}-v{__version__}")
+def model_home(spark: SparkSession, folder: str, kind: str = "chosen") -> str:
+    """The stable folder of a price model trained on one input folder: the ``chosen`` one or the ``linear`` one."""
+    return os.path.join(shared_dir(spark), "models", f"{folder_digest(folder)}-v{__version__}", kind)
 
 
 def saved_linear_model(spark: SparkSession, folder: str) -> tuple[PriceModel, DataFrame, str]:
@@ -301,18 +298,21 @@ def saved_linear_model(spark: SparkSession, folder: str) -> tuple[PriceModel, Da
     Returns the reloaded model, the held-out test rows and the model folder.
     """
     model, test = train_linear(spark, folder)
-    path = model_home(spark, folder)
+    path = model_home(spark, folder, "linear")
     save_model(model, path)
     return load_model(spark, path), test, path
 
 
 def current_price_model(spark: SparkSession, folder: str) -> PriceModel:
-    """The saved model for ``folder``; a linear model is trained and saved first when none exists."""
-    try:
-        return load_model(spark, model_home(spark, folder))
-    except Exception:  # nothing saved yet (or an unreadable leftover): train and save a fresh one
-        model, _, _ = saved_linear_model(spark, folder)
-        return model
+    """The chosen model saved for ``folder``, else its linear model."""
+    chosen = model_home(spark, folder)
+    return load_model(spark, chosen) if path_exists(spark, chosen) else linear_price_model(spark, folder)
+
+
+def linear_price_model(spark: SparkSession, folder: str) -> PriceModel:
+    """The linear model saved for ``folder``; trained and saved first only when there is none."""
+    path = model_home(spark, folder, "linear")
+    return load_model(spark, path) if path_exists(spark, path) else saved_linear_model(spark, folder)[0]
 
 
 def save_price_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +323,7 @@ def save_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_linear_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Weights, intercept and scaling statistics of the saved linear model as a table."""
-    reloaded = current_price_model(spark, folder)
+    reloaded = linear_price_model(spark, folder)
     params = ml.linear_parameters(reloaded.pipeline, reloaded.features)
     return parameters_frame(spark, params)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.plans.listings import prepare_features, transform_listings
 from shelfprice.plans.modeling import PriceModel, compare_models, model_home, save_model
 from shelfprice.plans.storage import PRODUCTS_TABLE, publish
-from shelfprice.session import shared_dir
+from shelfprice.session import folder_digest, shared_dir
 from shelfprice.sources.tables import raw_listings
 from shelfprice.sources.zones import read_snapshot, write_snapshot
 
@@ -41,11 +40,10 @@ def refresh(spark: SparkSession, raw: DataFrame, base: str, chosen: str = "linea
 
 def refresh_home(spark: SparkSession, folder: str) -> str:
     """The stable folder of one input's refresh: reruns replace what an earlier run wrote."""
-    digest = hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "refresh", digest)
+    return os.path.join(shared_dir(spark), "refresh", folder_digest(folder))
 
 
-def refresh_and_train(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly job over the raw zone; returns the model comparison."""
-    return refresh(spark, raw_listings(spark, folder), refresh_home(spark, folder),
+def refresh_and_train(spark: SparkSession, folder: str, chosen: str = "linear") -> DataFrame:
+    """Weekly job over the raw zone; saves the ``chosen`` kind of model and returns the comparison."""
+    return refresh(spark, raw_listings(spark, folder), refresh_home(spark, folder), chosen,
                    model_path=model_home(spark, folder))

@@ -8,6 +8,7 @@ run) do we create a private folder and set it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -65,6 +66,18 @@ def shared_dir(spark: SparkSession) -> str:
     return current
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that Spark uses for the path."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def folder_digest(folder: str) -> str:
+    """A short stable name for an input folder; local paths count from the root, URIs as they are."""
+    whole = folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder)
+    return hashlib.sha1(whole.encode("utf-8")).hexdigest()[:16]
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     base = shared_dir(spark)

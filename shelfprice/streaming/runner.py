@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfprice.session import path_exists
+
 
 def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream, with the schema taken from the files' footers.
@@ -47,7 +49,7 @@ def batch_path(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All per-batch folders under ``root`` with their ``batch_id``; empty when none exist yet."""
-    if not os.path.isdir(root) and not root.startswith(("s3", "gs", "abfs", "hdfs")):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema + ", batch_id int")
     return spark.read.option("basePath", root).parquet(root)
 

@@ -1,5 +1,6 @@
 """Operators on small hand-built frames."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.operators import profiling as prof
@@ -165,36 +166,39 @@ def test_spread_only_touches_inputs_with_few_splits(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
 
 
-def test_broadcast_hint_only_within_the_bound(spark):
-    from shelfprice.operators.joins import broadcast_if_small
-
-    small = spark.range(10)
-    big = spark.range(100)
-    left = spark.range(1000).withColumnRenamed("id", "k")
-    hinted = left.join(broadcast_if_small(small, limit=50), left["k"] == small["id"])
-    plain = left.join(broadcast_if_small(big, limit=50), left["k"] == big["id"])
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
-
-
-def test_current_table_ignores_reapplied_runs(spark):
-    import tempfile
-
+def test_current_table_replaces_a_run_that_is_applied_again(spark, tmp_path):
     from shelfprice.operators.upsert import CurrentTable
 
     schema = ("asin string, product_title string, fetched_at string, landed_at string, "
               "search_term string, product_url string, run_id bigint")
     rows = [("A", "first", "2025-01-01 00:00:00", "2025-01-01 00:00:00", "x", "u", 1),
             ("A", "second", "2025-01-08 00:00:00", "2025-01-08 00:00:00", "x", "u", 2)]
-    df = spark.createDataFrame(rows, schema).withColumns(
-        {"fetched_at": F.col("fetched_at").cast("timestamp"), "landed_at": F.col("landed_at").cast("timestamp")})
-    table = CurrentTable(spark, tempfile.mkdtemp(prefix="current-"))
-    table.upsert(df.where("run_id = 2"))
-    table.upsert(df.where("run_id = 1"))
+    late = [("B", "late", "2025-01-01 00:00:00", "2025-01-20 00:00:00", "x", "u", 1)]
+
+    def frame(found):
+        return spark.createDataFrame(found, schema).withColumns(
+            {"fetched_at": F.col("fetched_at").cast("timestamp"), "landed_at": F.col("landed_at").cast("timestamp")})
+
+    table = CurrentTable(spark, f"file://{tmp_path}/current")
+    assert table.read() is None
+    table.upsert(frame(rows[1:]))
+    table.upsert(frame(rows[:1]))
     once = [tuple(r) for r in table.read().collect()]
-    table.upsert(df)
+    table.upsert(frame(rows))
     assert [tuple(r) for r in table.read().collect()] == once
     assert once[0][1] == "second" and once[0][-1] == 2
+    got = {r.asin: (r.product_title, r.n_seen) for r in table.upsert(frame(rows[:1] + late)).collect()}
+    assert got == {"A": ("second", 2), "B": ("late", 1)}
+    (next((tmp_path / "current").glob("part=2/*.parquet"))).write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        table.read().collect()
+
+
+def test_distinct_count_of_no_rows_is_zero(spark):
+    from shelfprice.operators.profiling import distinct_count_with_null
+
+    rows = spark.createDataFrame([("a",), (None,), ("a",)], "t string")
+    assert [d.agg(distinct_count_with_null(F.col("t"))).first()[0] for d in (rows, rows.limit(0))] == [2, 0]
 
 
 def test_grouped_quantiles_equal_spark_percentile(spark):

@@ -151,3 +151,33 @@ def test_ingest_listings_end_to_end(spark):
     assert quarantine.count() == 0
     landed = spark.read.parquet(os.path.join(base, "landing", "primary"))
     assert [r["term"] for r in landed.collect()] == ["mug"]
+
+
+def test_damaged_bodies_and_odd_products(spark):
+    """The bodies are made up for this test."""
+    bodies = ['{"products": [{"asin": "A", "product_price": "$1,299.00"}, 5, {"asin": "B", "product_price": "12,5"}]}',
+              "{'products': []}", '{"products": [{"product_price": NaN}]}', '{"products": []} trailing', '{"products": []}, {}', '{"other": 1}']
+    df = spark.createDataFrame([(i, 1, "t", None, 200, b) for i, b in enumerate(bodies)],
+                               "response_id long, run_id long, term string, requested_at timestamp, status int, body string")
+    rows = sorted(resp.listing_rows(df).collect(), key=lambda r: r.position)
+    assert [(r.response_id, r.position, r.asin, r.product_price) for r in rows] == [(0, 0, "A", 1299.0), (0, 1, None, None), (0, 2, "B", None)]
+    assert {r.response_id: r.reason for r in resp.quarantined(df).collect()} == {
+        1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: "malformed_json", 5: "no_products"}
+
+
+def test_every_readable_request_gets_an_answer(spark):
+    from shelfprice.plans.scoring import responses
+
+    requests = spark.createDataFrame([(1, "http", '{"data": []}'), (2, "function", "[{}, {}]"), (3, "function", "[]"), (4, "http", "broken"),
+                                      (5, "http", '{"data": [{}]}')], "request_id long, endpoint string, body string")
+    scored = spark.createDataFrame([(2, "function", 1, 2.5), (2, "function", 0, None), (5, "http", 0, None)],
+                                   "request_id long, endpoint string, position int, prediction double")
+    assert {r.request_id: r.response for r in responses(requests, scored).collect()} == {
+        1: '{"predictions":[]}', 2: '[{"prediction":null},{"prediction":2.5}]', 3: "[]", 5: '{"predictions":[null]}'}
+
+
+def test_smallest_int_is_kept(spark):
+    from shelfprice.sources.records import whole_as_int
+
+    df = spark.createDataFrame([(-2147483648.0,), (2147483648.0,), (1.5,)], "d double")
+    assert [r[0] for r in df.select(whole_as_int(df["d"])).collect()] == [-2147483648, None, None]
