@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus.
 
-Windows as long as an item are laid over the texts wherever one of the item's
-rarest words stands, so that the item's words fall into place. Each window and
+Windows as long as an item are laid over the texts wherever at least two of the
+item's rarest words stand in their places. Each window and
 item has a 60-bit SimHash of its words. Two fingerprints that differ in at most
 ``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks of bits, so an
 equi-join on blocks finds all of them. Candidates are then compared on their
@@ -23,6 +23,7 @@ SIMILARITY = 0.75
 RADIUS = 9
 BLOCK_BITS = 6
 RARE_WORDS = 6  # words of an item that place its windows
+AGREEING_WORDS = 2  # how many of them must call for the same window, if the item has as many
 
 
 def words(text: Column) -> Column:
@@ -72,7 +73,8 @@ def _places(items: DataFrame) -> DataFrame:
     shared = each.groupBy("word").agg(F.count("*").alias("items"))
     ranked = each.join(shared, "word").groupBy("item_id", "size").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("items", (-F.length("word")).alias("short"), "word", "at"))), 1, RARE_WORDS).alias("rare"))
-    return ranked.select("size", F.explode("rare").alias("r")).select("size", "r.word", "r.at").distinct()
+    needed = F.least(F.size("rare"), F.lit(AGREEING_WORDS)).alias("needed")
+    return ranked.select("item_id", "size", needed, F.explode("rare").alias("r")).select("item_id", "size", "needed", "r.word", "r.at")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -86,8 +88,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = _items(benchmark)
     spots = (texts.select("doc_id", F.posexplode(words(F.col("text"))).alias("pos", "word")).join(_places(items), "word")
-             .select("doc_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "size").distinct()
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spots")))
+             .groupBy("doc_id", (F.col("pos") - F.col("at")).alias("start"), "item_id", "size", "needed").count().where("count >= needed")
+             .groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest("start", F.lit(0)).alias("start"), "size")).alias("spots")))
     cut = let(words(F.col("text")), lambda all_words: F.transform("spots", lambda s: F.slice(all_words, s["start"] + 1, s["size"])))
     windows = (texts.join(spots, "doc_id").select("doc_id", F.explode(cut).alias("window"))
                .withColumn("print", fingerprint(F.col("window"))))
