@@ -277,7 +277,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     mixed = (rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("members")).where("low < high").select("block", "members"))
     open_blocks = rooted.join(mixed, "block").join(sets.select("set_id", "n", "vector"), "set_id")
-    more = _verified(kept(_search(open_blocks), "candidates"), docs, sets)
+    # A block's points share the coordinates of its smallest set; pairs are bounded once more on all they have.
+    more = _verified(kept(_bounded(kept(_search(open_blocks), "candidates"), sets), "near-candidates"), docs, sets)
     roots = connected_components(links.union(kept(more, "more-links")))
 
     named = sets.select("set_id", "doc_id").join(roots, F.col("set_id") == F.col("node"), "left") \
