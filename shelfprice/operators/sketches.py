@@ -1,27 +1,10 @@
-"""Approximate distinct counts and heavy hitters with bounded memory.
-
-Distinct products use HyperLogLog++ (``approx_count_distinct``). Frequent
-titles use mergeable Misra-Gries summaries: each task keeps at most ``k``
-counters while reading its Arrow batches, summaries are merged by key with a
-shuffle, and a final reduction keeps ``k`` counters. Estimates never exceed
-the true count and fall short of it by at most n/(k+1) for n input rows.
-"""
+"""Approximate distinct counts and heavy hitters with bounded memory, from Spark's own sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.session import shared_dir
-from shelfprice.tasks import ship_by_value
-
-ship_by_value(__name__)
-
-SUMMARY_SCHEMA = "item string, est bigint"
-
 
 def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -> DataFrame:
     return df.groupBy(group).agg(
@@ -30,57 +13,17 @@ def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -
     )
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _partition_summaries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch[column].dropna().value_counts()
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
-        # One extra row with a NULL item carries the number of rows this task read.
-        yield pd.DataFrame({"item": [*summary.index.astype(str), None],
-                            "est": [*summary.values.astype("int64"), rows]})
-    return summarise
-
-
-def misra_gries(df: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
-    """Merged summary of at most ``k`` (item, est) counters over ``df[column]``, and the row count.
-
-    The rows are read once; the merged per-task summaries (at most ``k``
-    counters per task) are checkpointed so the final reduction does not read
-    the rows again.
-    """
-    shared_dir(df.sparkSession)
-    partial = df.select(column).mapInPandas(_partition_summaries(column, k), SUMMARY_SCHEMA)
-    merged = partial.groupBy("item").agg(F.sum("est").alias("est")).checkpoint(eager=True)
-    total = merged.where(F.col("item").isNull()).agg(F.sum("est")).first()[0] or 0
-    counters = merged.where(F.col("item").isNotNull())
-    cut_rows = counters.orderBy(F.col("est").desc()).limit(k + 1).select("est").collect()
-    cut = cut_rows[-1][0] if len(cut_rows) > k else 0
-    reduced = counters.select("item", (F.col("est") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
-    return reduced, total
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error_share: float = 0.0005,
-                  report_share: float | None = None) -> DataFrame:
-    """Items holding at least ``min_share`` of rows, with lower-bound estimates, in one pass over ``df``.
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error_share: float = 0.0005) -> DataFrame:
+    """``item`` and ``est`` for values held by at least ``min_share`` of rows, in one pass over ``df``.
 
-    ``k`` is chosen so the estimation error is at most ``error_share`` of the
-    rows; items are reported from ``report_share`` (default halfway between
-    ``min_share`` / 2 and ``min_share``), which keeps every item above
-    ``min_share`` and drops every item below ``min_share / 2``.
+    An estimate is off by at most ``error_share`` of the rows. Values are
+    reported from three quarters of ``min_share``, which keeps every value
+    above ``min_share`` and drops every one below half of it. NULL is not a value.
     """
-    k = int(1 / error_share)
-    report_share = report_share if report_share is not None else (min_share + 0.5 * min_share) / 2
-    summary, total = misra_gries(df, column, k)
-    return summary.where(F.col("est") >= F.lit(report_share * total))
+    reported = 0.75 * min_share
+    tracked = int(8 / error_share)  # the sketch errs by at most 3.5 / (its size, which may be half of this)
+    values = df.select(F.col(column).alias("item"))
+    top = f"approx_top_k(item, {int(2 / min_share)}, {tracked}) FILTER (WHERE item IS NOT NULL)"
+    found = values.agg(F.expr(top).alias("top"), F.count(F.lit(1)).alias("rows"))
+    items = found.select("rows", F.explode("top").alias("t"))
+    return items.where(F.col("t.count") >= F.lit(reported) * F.col("rows")).select("t.item", F.col("t.count").alias("est"))

@@ -20,7 +20,7 @@ from shelfprice.functions.pricing import price_metrics
 from shelfprice.functions.sales import parse_sales_volume
 from shelfprice.operators.encoding import OTHERS, Vocabulary, bucket_rare, fit_vocabulary, one_hot
 from shelfprice.operators.imputation import FillValue, apply_fills, fill_values
-from shelfprice.session import run_dir
+from shelfprice.session import job_home
 from shelfprice.sources.tables import raw_listings
 from shelfprice.sources.zones import read_snapshot, write_snapshot
 
@@ -120,16 +120,20 @@ def save_feature_state(spark: SparkSession, state: FeatureState, path: str) -> N
 
 
 def build_transformed_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads the raw zone with its declared schema and writes the 13-column transformed zone."""
-    path = os.path.join(run_dir(spark, "transformed"), "transformed_zone")
+    """Reads the raw zone with its declared schema and replaces the 13-column transformed zone."""
+    path = os.path.join(job_home(spark, "transformed", folder), "transformed_zone")
     write_snapshot(transform_listings(raw_listings(spark, folder)), path)
     return read_snapshot(spark, path)
 
 
 def build_processed_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the 28-column processed zone and saves the vocabulary and fill values beside it."""
-    base = run_dir(spark, "processed")
-    processed, state = prepare_features(transform_listings(raw_listings(spark, folder)))
+    """Replaces the 28-column processed zone and the vocabulary and fill values beside it.
+
+    The rows are cleaned once and written; what is learned from them then reads only its own columns.
+    """
+    base = job_home(spark, "processed", folder)
+    write_snapshot(transform_listings(raw_listings(spark, folder)), os.path.join(base, "transformed_zone"))
+    processed, state = prepare_features(read_snapshot(spark, os.path.join(base, "transformed_zone")))
     write_snapshot(processed, os.path.join(base, "processed_zone"))
     save_feature_state(spark, state, os.path.join(base, "feature_state"))
     return read_snapshot(spark, os.path.join(base, "processed_zone"))

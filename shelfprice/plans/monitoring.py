@@ -14,7 +14,7 @@ from shelfprice.sources.tables import raw_listings
 
 
 def price_history_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product, each run whose price differs from the product's price in its previous run.
+    """Per product, each run whose price differs from the product's last known price.
 
     A run's price is that of its latest fetch of the product (ties by later
     landing, then smaller search term, URL and price). Rows are first reduced to one
@@ -29,7 +29,8 @@ def price_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     per_run = raw.groupBy("asin", "run_id").agg(
         F.min_by(F.struct("fetched_at", nan_to_null(F.col("product_price")).alias("price")), order).alias("w"))
     runs = per_run.select("asin", "run_id", F.col("w.fetched_at").alias("fetched_at"), F.col("w.price").alias("price"))
-    previous = F.lag("price").over(Window.partitionBy("asin").orderBy("fetched_at", "run_id"))
+    earlier = Window.partitionBy("asin").orderBy("fetched_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("price", ignorenulls=True).over(earlier)
     with_previous = runs.withColumn("previous_price", previous)
     changed = with_previous.where(F.col("price").isNotNull() & F.col("previous_price").isNotNull()
                                   & (F.col("price") != F.col("previous_price")))

@@ -12,7 +12,8 @@ WITH ranked AS (
                             {nan_null('product_price')} ASC NULLS FIRST) AS rn
   FROM raw_listings),
 runs AS (SELECT asin, run_id, fetched_at, price FROM ranked WHERE rn = 1),
-prev AS (SELECT *, lag(price) OVER (PARTITION BY asin ORDER BY fetched_at, run_id) AS previous_price FROM runs)
+prev AS (SELECT *, last_value(price IGNORE NULLS) OVER (
+  PARTITION BY asin ORDER BY fetched_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_price FROM runs)
 SELECT asin, run_id, fetched_at, price AS product_price, previous_price, price - previous_price AS price_change
 FROM prev WHERE price IS NOT NULL AND previous_price IS NOT NULL AND price <> previous_price"""
 

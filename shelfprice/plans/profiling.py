@@ -77,7 +77,7 @@ def approx_distinct_asins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_title_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
-    """Titles holding at least 1% of rows, from bounded Misra-Gries summaries."""
+    """Titles holding at least 1% of rows, from a bounded sketch."""
     raw = raw_listings(spark, folder).select("product_title")
     hitters = sketches.heavy_hitters(raw, "product_title", min_share=0.01, error_share=0.0005)
     return hitters.select(F.col("item").alias("product_title"), F.col("est").alias("est_listings"))

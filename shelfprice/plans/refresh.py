@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.plans.listings import prepare_features, transform_listings
 from shelfprice.plans.modeling import PriceModel, compare_models, model_home, save_model
 from shelfprice.plans.storage import PRODUCTS_TABLE, publish
-from shelfprice.session import folder_digest, shared_dir
+from shelfprice.session import job_home
 from shelfprice.sources.tables import raw_listings
 from shelfprice.sources.zones import read_snapshot, write_snapshot
 
@@ -40,7 +40,7 @@ def refresh(spark: SparkSession, raw: DataFrame, base: str, chosen: str = "linea
 
 def refresh_home(spark: SparkSession, folder: str) -> str:
     """The stable folder of one input's refresh: reruns replace what an earlier run wrote."""
-    return os.path.join(shared_dir(spark), "refresh", folder_digest(folder))
+    return job_home(spark, "refresh", folder)
 
 
 def refresh_and_train(spark: SparkSession, folder: str, chosen: str = "linear") -> DataFrame:

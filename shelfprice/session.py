@@ -18,13 +18,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfprice",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "shelfprice",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI, AQE, no UI."""
+    """A session with the settings the jobs assume: UTC, ANSI, AQE, no UI.
+
+    Spark's own number of shuffle partitions holds unless one is given.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -37,6 +39,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -72,12 +76,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def file_status(spark: SparkSession, path: str):
+    """Kind, size and modification time of a file or folder, from the file system that Spark uses for it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target)
+
+
 def folder_digest(folder: str) -> str:
     """A short stable name for an input folder; local paths count from the root, URIs as they are."""
     whole = folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder)
     return hashlib.sha1(whole.encode("utf-8")).hexdigest()[:16]
 
 
+def job_home(spark: SparkSession, job: str, folder: str) -> str:
+    """The lasting folder of a job over one input folder: a rerun replaces what an earlier run wrote."""
+    return os.path.join(shared_dir(spark), job, folder_digest(folder))
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     base = shared_dir(spark)

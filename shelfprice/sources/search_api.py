@@ -10,9 +10,11 @@ timeout), so nothing is lost and parsing happens later from the landed text.
 from __future__ import annotations
 
 import json
+import os
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -82,9 +84,13 @@ def distinct_terms_to_fetch(search_terms: DataFrame) -> DataFrame:
 
 
 def land(responses: DataFrame, path: str) -> DataFrame:
-    """Appends landed responses to the landing folder and returns what was written."""
-    responses.write.mode("append").parquet(path)
-    return responses.sparkSession.read.parquet(path)
+    """Lands responses in a part of their own below ``path`` and returns that part only.
+
+    Earlier parts stay; reading ``path`` gives all of them with their ``landing``.
+    """
+    part = os.path.join(path, f"landing={uuid.uuid4().hex}")
+    responses.write.parquet(part)
+    return responses.sparkSession.read.parquet(part)
 
 
 def canned_transport(bodies: dict[str, str]) -> Transport:

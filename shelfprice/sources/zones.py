@@ -7,7 +7,9 @@ overwritten while a job reads it: jobs write to a path other than their input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +27,27 @@ def read_snapshot(spark: SparkSession, path: str, format: str = "parquet") -> Da
 NULL_TOKEN = "\\N"
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select([change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                      for f in df.schema.fields])
+
+
+def _ends_like(text: Column, lead: str, null_token: str) -> Column:
+    return text.rlike(rf"\A\\{lead}" + re.escape(null_token) + r"\z")
+
+
+def _escape(df: DataFrame, null_token: str) -> DataFrame:
+    """A text that reads like the token, or like an escaped one, gets one more backslash in front."""
+    return _texts(df, lambda c: F.when(_ends_like(c, "*", null_token), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _unescape(df: DataFrame, null_token: str) -> DataFrame:
+    return _texts(df, lambda c: F.when(_ends_like(c, "+", null_token), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+
+
 def write_csv(df: DataFrame, path: str, null_token: str = NULL_TOKEN) -> None:
     """Headed CSV replacing the folder; text is always quoted so spaces, empties and breaks survive."""
-    (df.write.mode("overwrite")
+    (_escape(df, null_token).write.mode("overwrite")
      .option("header", True)
      .option("quoteAll", True)
      .option("escape", '"')
@@ -59,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    return _unescape(reader.csv(path), null_token)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.session import run_dir
 from shelfprice.sources import responses as resp
 from shelfprice.sources.tables import SEARCH_RESPONSES, table_path
 from shelfprice.streaming import runner
@@ -43,7 +42,8 @@ def quarantine_rows(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Raw listing rows produced by the streaming ingest after it has read every response."""
-    base = run_dir(spark, "stream-ingest")
+    source = table_path(folder, SEARCH_RESPONSES)
+    base = runner.stream_home(spark, "stream-ingest", source)
     sink = os.path.join(base, "sink")
-    ingest_stream(spark, table_path(folder, SEARCH_RESPONSES), sink, os.path.join(base, "checkpoint"))
+    ingest_stream(spark, source, sink, os.path.join(base, "checkpoint"))
     return ingested_rows(spark, sink).select("response_id", "position", "asin", "product_title", "product_price")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.plans.listings import transform_listings
-from shelfprice.session import run_dir
 from shelfprice.sources.tables import RAW_LISTINGS, table_path
 from shelfprice.streaming import runner
 
@@ -41,15 +40,17 @@ def current_title_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_transform_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The transformed zone maintained by a stream over the raw zone, read after catching up."""
-    base = run_dir(spark, "stream-transform")
+    source = table_path(folder, RAW_LISTINGS)
+    base = runner.stream_home(spark, "stream-transform", source)
     sink = os.path.join(base, "transformed_zone")
-    transform_stream(spark, table_path(folder, RAW_LISTINGS), sink, os.path.join(base, "checkpoint"))
+    transform_stream(spark, source, sink, os.path.join(base, "checkpoint"))
     return spark.read.parquet(sink).select(*TRANSFORMED_OUTPUT)
 
 
 def stream_title_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running listing counts per title after the stream has read the whole raw zone."""
-    base = run_dir(spark, "stream-title-counts")
+    source = table_path(folder, RAW_LISTINGS)
+    base = runner.stream_home(spark, "stream-title-counts", source)
     sink = os.path.join(base, "updates")
-    title_counts_stream(spark, table_path(folder, RAW_LISTINGS), sink, os.path.join(base, "checkpoint"))
+    title_counts_stream(spark, source, sink, os.path.join(base, "checkpoint"))
     return current_title_counts(spark, sink)

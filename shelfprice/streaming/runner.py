@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfprice.session import path_exists
+from shelfprice.session import file_status, job_home, path_exists
+
+
+def stream_home(spark: SparkSession, job: str, path: str) -> str:
+    """The lasting folder of a stream's checkpoint and sink, so that the next call resumes it.
+
+    A folder that gets more files stays the same input. A single file that was
+    replaced is a new one, because the file source never reads a name twice.
+    """
+    home, status = job_home(spark, job, path), file_status(spark, path)
+    return home if status.isDirectory() else f"{home}-{status.getModificationTime()}-{status.getLen()}"
 
 
 def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -22,7 +32,7 @@ def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
+    if file_status(spark, path).isFile():
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.plans.modeling import PriceModel, current_price_model
 from shelfprice.plans.scoring import score_decoded
-from shelfprice.session import run_dir
 from shelfprice.sources import records as rec
 from shelfprice.sources.tables import SCORE_REQUESTS, table_path
 from shelfprice.streaming import runner
@@ -45,7 +44,8 @@ def scored_rows(spark: SparkSession, sink: str) -> DataFrame:
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-record predictions from the streaming scorer after it has read every request."""
     model = current_price_model(spark, folder)
-    base = run_dir(spark, "stream-score")
+    source = table_path(folder, SCORE_REQUESTS)
+    base = runner.stream_home(spark, "stream-score", source)
     sink = os.path.join(base, "sink")
-    score_stream(spark, model, table_path(folder, SCORE_REQUESTS), sink, os.path.join(base, "checkpoint"))
+    score_stream(spark, model, source, sink, os.path.join(base, "checkpoint"))
     return scored_rows(spark, sink).select(*SCORED_COLUMNS)

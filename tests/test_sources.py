@@ -181,3 +181,42 @@ def test_smallest_int_is_kept(spark):
 
     df = spark.createDataFrame([(-2147483648.0,), (2147483648.0,), (1.5,)], "d double")
     assert [r[0] for r in df.select(whole_as_int(df["d"])).collect()] == [-2147483648, None, None]
+
+
+def test_keys_by_exact_name_and_numbers_by_how_they_are_written(spark):
+    """The bodies are made up for this test."""
+    bodies = ['{"products": [{"asin": "a", "ASIN": "b", "n": 1, "x": 1e5, "y": 1.0}]}', '{"products": [{"asin": "c", "n": 2, "x": 1, "y": 2}]}']
+    elements = resp.product_elements(spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string"))
+    flat = resp.flatten_products(elements)
+    assert sorted(flat.columns) == ["ASIN", "asin", "n", "position", "response_id", "x", "y"]
+    lower, upper = flat.columns.index("asin"), flat.columns.index("ASIN")
+    assert sorted((r[lower], r[upper]) for r in flat.collect()) == [("a", "b"), ("c", None)]
+    inferred = {r["field"]: r["type"] for r in resp.infer_schema(elements).collect()}
+    assert (inferred["n"], inferred["x"], inferred["y"]) == ("bigint", "double", "double")
+
+
+def test_csv_keeps_texts_that_read_like_its_null_token(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "zone")
+    texts = ["\\N", "\\\\N", "N", "\\", "", None, "a\n\\N", "\\N\n"]
+    write_csv(spark.createDataFrame(list(enumerate(texts)), "i int, `odd.name` string"), path)
+    back = read_csv(spark, path, spark.createDataFrame([], "i int, `odd.name` string").schema)
+    assert [r[1] for r in sorted(back.collect())] == texts
+
+
+def test_a_second_ingest_requests_again_but_adds_no_old_rows(spark):
+    from shelfprice.plans.ingest import ingest_listings
+
+    # Made-up term and body.
+    terms = spark.createDataFrame([(1, "mug", "primary", T0)], "term_id bigint, term string, term_list string, added_at timestamp")
+    base = tempfile.mkdtemp(prefix="ingest-twice-")
+    requests = os.path.join(base, "requests")
+    os.mkdir(requests)
+
+    def send(term, page, geo):
+        tempfile.mkstemp(dir=requests)
+        return 200, GOOD, None
+
+    for run in (1, 2):
+        rows, _ = ingest_listings(terms, send, *(os.path.join(base, n) for n in ("landing", "zone", "quarantine")))
+        assert rows.count() == 2 and len(rows.collect()) == 2
+        assert len(os.listdir(requests)) == run

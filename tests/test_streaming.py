@@ -6,12 +6,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfprice.plans import modeling
-from shelfprice.plans.listings import transform_listings
+from shelfprice.plans.listings import build_transformed_zone, transform_listings
 from shelfprice.plans.scoring import score_decoded
 from shelfprice.sources import records as rec
 from shelfprice.sources import responses as resp
 from shelfprice.streaming import ingest as ingest_stream
 from shelfprice.streaming import listings as listing_stream
+from shelfprice.streaming import runner
 from shelfprice.streaming import scoring as scoring_stream
 from tests.compare import diff
 
@@ -100,3 +101,17 @@ def test_score_stream_drops_late_retries(spark, data_root):
     want = score_decoded(model, rec.decode(rec.distinct_requests(requests))).select(*scoring_stream.SCORED_COLUMNS)
     assert got.count() == got.select("request_id", "position").distinct().count()
     assert not diff(_rows(got), _rows(want))
+
+
+def test_a_second_call_resumes_the_stream_and_a_zone_is_replaced(spark, data_root):
+    folder = os.path.join(tempfile.mkdtemp(prefix="lasting-"), "tables")
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_listings.parquet")).coalesce(1)
+    raw.write.parquet(os.path.join(folder, "raw_listings.parquet"))
+    for times in (1, 2):
+        counts = listing_stream.stream_title_counts(spark, folder)
+        assert counts.agg(F.sum("listings")).first()[0] == times * raw.count()
+        batches = runner.read_batches(spark, os.path.join(runner.stream_home(
+            spark, "stream-title-counts", os.path.join(folder, "raw_listings.parquet")), "updates"), listing_stream.TITLE_COUNTS_SCHEMA)
+        assert batches.select("batch_id").distinct().count() == times
+        assert build_transformed_zone(spark, folder).count() == times * raw.count()
+        raw.write.mode("append").parquet(os.path.join(folder, "raw_listings.parquet"))
