@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 _KNOWN_WORDS = 1 << 20  # words whose tokens a worker remembers
+_WORD = re.compile(r"[^ \t\n\r\f\v]+")
 _PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,!?;:]+)")
 
 
@@ -41,9 +42,13 @@ class WordTokenizer:
         self.pieces: dict[str, bytes] = {}  # of lower-case runs of letters, of marks after them, and of all other words
 
     def _learn(self, words: list[str]) -> None:
+        """Sees to it that all of these words are remembered; full memories are emptied first."""
         for known in (self.words, self.pieces):
             if len(known) > _KNOWN_WORDS:
                 known.clear()
+        words = [w for w in words if w not in self.words]
+        if not words:
+            return
         split = [(m[1].lower(), m[2]) if (m := _PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
         new = [p for p in {p for pair in split for p in pair} if p not in self.pieces]
         for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
@@ -55,7 +60,7 @@ class WordTokenizer:
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        self._learn([w for w in words if w not in self.words])
+        self._learn(words)
         tokens = [self.words[w] for w in words]
         ids = np.frombuffer(b"".join(tokens), "<u4")
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
@@ -65,6 +70,12 @@ class WordTokenizer:
         cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
         return [laid[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
+    def count(self, text: str) -> int:
+        """How many ids a text has; faster than ``encode`` for short ones."""
+        words = _WORD.findall(text)
+        self._learn(words)
+        return sum(len(self.words[w]) for w in words) // 4
+
 
 _LOADED: dict[int, WordTokenizer] = {}
 

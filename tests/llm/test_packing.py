@@ -6,9 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from shelfprice.llm import packing
 from shelfprice.llm.packing import END_ID, pack, piece_lengths
 from tests.llm.texts import prose
 
@@ -48,3 +50,13 @@ def test_lengths():
 def test_empty_table(spark, tokenizer_file):
     df = pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file, with_ids=False)
     assert df.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] and df.count() == 0
+
+
+def test_a_full_memory_of_words_loses_none(monkeypatch, tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    monkeypatch.setattr(packing, "_KNOWN_WORDS", 2)
+    for text in ("one two three four.", "two five", "one two six, seven", " two\n\teight "):
+        ids = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.encode(pa.array([text]))[0], "<u4").tolist() == ids
+        assert tokenizer.count(text) == len(ids)
