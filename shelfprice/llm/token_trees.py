@@ -135,7 +135,8 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_f
     joined = docs.select("doc_id", F.col("text").cast("string")).join(trees, "doc_id").join(steps, "doc_id", "left")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(definition.value)
+        tokenizer = tokenizer_of(definition.value)
+        count = lambda parts: [tokenizer.count(p) for p in parts]  # an edit encodes a few short segments
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 rows = []
