@@ -7,8 +7,8 @@ and linked documents form groups. The join is exact (up to 64-bit hashes):
    of their shingles. Those shingles are the blocks of the join. The order
    only has to be the same everywhere, so a bounded list of frequent shingles
    that go last is enough.
-2. In each block the members are compared with the block's first member. That
-   joins groups of near copies with one comparison a member.
+2. In each block the members are compared with the block's first member (blocks
+   with the same members are one). That joins groups of near copies with one comparison a member.
 3. Blocks that still hold several groups are searched with an R-tree. Its
    points are count vectors: the shingles of a set, counted in hash groups.
    The overlap of two sets is at most the sum of the smaller counts, and the
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import connected_components
-from shelfprice.llm.text import mix, shingle_hashes, utf8, word_hashes
+from shelfprice.llm.text import mix, shingles_of_texts
 from shelfprice.session import run_dir
 
 SHINGLE_WORDS = 5
@@ -43,8 +43,13 @@ def _enough(overlap, sizes):
     return 7 * overlap >= 3 * sizes
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    return np.unique(shingle_hashes(word_hashes(utf8(text)), SHINGLE_WORDS))
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles in rising order."""
+    for shingles in shingles_of_texts(texts, SHINGLE_WORDS):
+        ordered = np.sort(shingles)
+        new = np.ones(len(ordered), bool)
+        np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+        yield ordered[new]
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -63,6 +68,18 @@ def count_vector(shingles: np.ndarray) -> np.ndarray:
     return counts.astype(np.int32)
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """A count vector in as few bytes as its largest count allows, after one byte that says how many a count takes."""
+    width = 1 if counts.max() < 1 << 8 else 2 if counts.max() < 1 << 16 else 4
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+
+
+def unpacked(vectors: list[bytes]) -> list[np.ndarray]:
+    """Count vectors over as many groups as the shortest of them has."""
+    groups = min((len(v) - 1) // v[0] for v in vectors)
+    return [fold(np.frombuffer(v, f"<u{v[0]}", offset=1).astype(np.int32), groups) for v in vectors]
+
+
 def fold(counts: np.ndarray, groups: int) -> np.ndarray:
     """The same counts over fewer groups."""
     return counts.reshape(-1, groups).sum(axis=0)
@@ -74,8 +91,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, sets = set(), []
-            for text in batch.column(0):
-                shingles = shingle_set(text.as_py())
+            for shingles in shingle_sets(batch.column(0)):
                 if (name := _digest(shingles)) not in seen:
                     seen.add(name)
                     sets.append(shingles)
@@ -107,15 +123,14 @@ def _describe(docs: DataFrame, often: np.ndarray, counts: np.ndarray) -> DataFra
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, names, blocks, vectors, seen = [], [], [], [], set()
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                shingles = shingle_set(text.as_py())
-                name = _digest(shingles) if len(shingles) and doc_id.is_valid else None
+            for named, shingles in zip(batch.column(0).is_valid().to_pylist(), shingle_sets(batch.column(1))):
+                name = _digest(shingles) if len(shingles) and named else None
                 new = name is not None and name not in seen
                 seen.add(name)
                 sizes.append(len(shingles))
                 names.append(name)
                 blocks.append(_blocks_of(shingles, *order.value) if new else None)
-                vectors.append(count_vector(shingles).tobytes() if new else None)
+                vectors.append(packed(count_vector(shingles)) if new else None)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                                    pa.array(blocks, pa.list_(pa.int64())), pa.array(vectors, pa.binary())],
                                   ["doc_id", "n_shingles", "set_id", "blocks", "vector"])
@@ -156,9 +171,7 @@ def _search(members: DataFrame) -> DataFrame:
     """Candidate pairs of the blocks; ``members`` has block, tile, set_id, root, size and vector."""
 
     def pairs(table: pa.Table) -> pa.Table:
-        raw = table.column("vector").to_pylist()
-        groups = min(len(v) for v in raw) // 4
-        vectors = np.stack([fold(np.frombuffer(v, np.int32), groups) for v in raw])
+        vectors = np.stack(unpacked(table.column("vector").to_pylist()))
         names = table.column("set_id").to_numpy()
         a, b = close_points(vectors, table.column("n").to_numpy(), table.column("root").to_numpy())
         return names[a], names[b]
@@ -206,9 +219,7 @@ def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for u, v, n in zip(batch.column("u").to_pylist(), batch.column("v").to_pylist(), batch.column("n").to_pylist()):
-                groups = min(len(u), len(v)) // 4
-                low = np.minimum(fold(np.frombuffer(u, np.int32), groups), fold(np.frombuffer(v, np.int32), groups))
-                keep.append(bool(_enough(low.sum(), n)))
+                keep.append(bool(_enough(np.minimum(*unpacked([u, v])).sum(), n)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one = sets.select(F.col("set_id").alias("a"), F.col("vector").alias("u"), F.col("n").alias("m"))
@@ -222,7 +233,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t.as_py()) for t in batch.column(0)]
+            found = list(shingle_sets(batch.column(0)))
             yield pa.record_batch([pa.array([_digest(s) for s in found], pa.int64()),
                                    pa.array([s.tobytes() for s in found], pa.binary())], ["set_id", "shingles"])
 
@@ -263,16 +274,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     described = kept(_describe(docs, *_frequent(docs)), "sets")
     sets = kept(described.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.max("vector").alias("vector")), "classes")
-    entries = described.select("set_id", F.explode("blocks").alias("block"))
-    shared = (entries.groupBy("block").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .where("first < last").select("block", "first"))
+    # One shuffle by block serves the grouping and the join.
+    entries = described.select("set_id", F.explode("blocks").alias("block")).where("block is not null").repartition("block")
+    name = F.xxhash64("set_id")
+    shared = (entries.groupBy("block").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count("*").alias("entries"),
+                                           F.sum(name.bitwiseAND(2**32 - 1)).alias("low"), F.sum(F.shiftrightunsigned(name, 32)).alias("high"))
+              .where("first < last")
+              # Texts that have one shingle in common often have more: of blocks with the same members one is enough.
+              .groupBy("first", "last", "entries", "low", "high").agg(F.min("block").alias("block")).select("block", "first"))
     members = kept(entries.join(shared, "block").distinct(), "members")
 
     stars = members.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     links = kept(_verified(kept(_bounded(stars, sets), "near-stars"), docs, sets), "star-links")
     roots = connected_components(links)
 
-    rooted = (members.join(roots, members["set_id"] == roots["node"], "left")
+    # Every pair with a block's first member is settled, so the others remain.
+    rooted = (members.where("set_id <> first").join(roots, members["set_id"] == roots["node"], "left")
               .select("block", "set_id", F.coalesce("root", "set_id").alias("root")))
     mixed = (rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("members")).where("low < high").select("block", "members"))

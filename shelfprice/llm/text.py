@@ -7,7 +7,10 @@ shingles share one with a probability of about 5e-20.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _PIECE = 1 << 18  # bytes hashed at once, unless a single word is longer
@@ -47,16 +50,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _hash_piece(codes: np.ndarray) -> np.ndarray:
-    edge = np.concatenate(([True], _SPACE[codes], [True]))
-    turns = np.flatnonzero(edge[1:] != edge[:-1])
-    start, end = turns[::2], turns[1::2]
+def _word_spans(codes: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in texts that stand one after another."""
+    blank = np.concatenate(([True], _SPACE[codes], [True]))
+    first, last = ~blank[1:-1] & blank[:-2], ~blank[1:-1] & blank[2:]
+    inner = text_starts[(text_starts > 0) & (text_starts < len(codes))]
+    first[inner] = ~blank[1:-1][inner]
+    last[inner - 1] = ~blank[1:-1][inner - 1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def _hash_spans(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     up, down = _POWERS.upto(len(codes) + 1)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[codes] * up[:len(codes)], dtype=np.uint64)))
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def word_hashes(text: bytes) -> np.ndarray:
+def _hash_piece(codes: np.ndarray) -> np.ndarray:
+    return _hash_spans(codes, *_word_spans(codes, np.empty(0, np.int64)))
+
+
+def word_hashes(text: bytes | np.ndarray) -> np.ndarray:
     """One hash per word of the whole text, in order."""
     codes = np.frombuffer(text, np.uint8)
     if len(codes) <= _PIECE:
@@ -83,5 +97,26 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def shingles_of_texts(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """``shingle_hashes`` of each text in turn; short texts are hashed together. Null counts as empty."""
+    held = texts.fill_null("").cast(pa.large_binary())
+    at = np.frombuffer(held.buffers()[1], np.int64)[held.offset:held.offset + len(held) + 1]
+    data = np.frombuffer(held.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(at, at[first] + _PIECE, "right")) - 1)
+        codes, starts = data[at[first]:at[last]], at[first:last + 1] - at[first]
+        if last == first + 1:
+            yield shingle_hashes(word_hashes(codes), size)
+        else:
+            start, end = _word_spans(codes, starts)
+            words = _hash_spans(codes, start, end)
+            runs = shingle_hashes(words, size) if len(words) >= size else words
+            cuts = np.searchsorted(start, starts).tolist()
+            for a, b in zip(cuts, cuts[1:]):
+                yield runs[a:b - size + 1] if b - a >= size else shingle_hashes(words[a:b], size)
+        first = last
+
+
 def utf8(value: str | None) -> bytes:
     return b"" if value is None else value.encode("utf-8", "surrogatepass")

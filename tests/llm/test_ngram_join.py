@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from shelfprice.llm import ngram_join
+from shelfprice.llm.text import shingle_hashes, shingles_of_texts, utf8, word_hashes
 from tests.llm.texts import edited, prose
 
 
@@ -82,3 +84,16 @@ def test_bound_never_loses_a_similar_pair():
     similar = {frozenset((i, j)) for i in range(len(sets)) for j in range(i)
                if 4 * len(np.intersect1d(sets[i], sets[j])) >= 3 * len(np.union1d(sets[i], sets[j]))}
     assert len(similar) >= 12 and similar <= found
+
+
+def test_short_texts_hashed_together_give_the_shingles_of_each_alone():
+    texts = ["a b c d e f", None, "", "  ", "one two", "x", "y z ", " a b c d e", "long " * 60_000, "a b c d e f g h"]
+    together = list(shingles_of_texts(pa.array(texts).slice(1), 5))
+    alone = [shingle_hashes(word_hashes(utf8(t)), 5) for t in texts[1:]]
+    assert [s.tolist() for s in together] == [s.tolist() for s in alone]
+
+
+def test_packed_count_vectors_keep_large_counts():
+    small, large = np.arange(16, dtype=np.int32), np.full(32, 70_000, np.int32)
+    one, two = ngram_join.unpacked([ngram_join.packed(small), ngram_join.packed(large)])
+    assert one.tolist() == small.tolist() and two.tolist() == [140_000] * 16
