@@ -9,11 +9,13 @@ and linked documents form groups. The join is exact (up to 64-bit hashes):
    that go last is enough.
 2. In each block the members are compared with the block's first member (blocks
    with the same members are one). That joins groups of near copies with one comparison a member.
-3. Blocks that still hold several groups are searched with an R-tree. Its
+3. Blocks that still hold several groups are compared with a few more of their
+   members, which joins groups whose copies are only just similar.
+4. What is still apart is searched with an R-tree. Its
    points are count vectors: the shingles of a set, counted in hash groups.
    The overlap of two sets is at most the sum of the smaller counts, and the
    same sum over a node's maxima bounds all pairs below it.
-4. Surviving pairs are verified on their whole shingle sets.
+5. Surviving pairs are verified on their whole shingle sets.
 
 Equal sets are one node throughout, so exact copies never form pairs.
 """
@@ -33,7 +35,8 @@ from shelfprice.session import run_dir
 
 SHINGLE_WORDS = 5
 FREQUENT_SHINGLES = 1 << 16  # size of the list of shingles that go last; any list gives the same links
-COUNT_GROUPS = (16, 1024)  # fewest and most coordinates of a count vector
+COUNT_GROUPS = (16, 4096)  # fewest and most coordinates of a count vector
+PIVOTS = 8  # members that a block is compared with before it is searched; any number gives the same links
 LEAF = 32  # points of an R-tree leaf
 TILE = 2048  # members of a block that are searched in one piece
 
@@ -60,9 +63,9 @@ def _digest(shingles: np.ndarray) -> int:
 
 
 def count_vector(shingles: np.ndarray) -> np.ndarray:
-    """Shingles per hash group; about four per group, so that vectors of different texts lie apart."""
+    """Shingles per hash group; at most about one per group, so that few different ones are counted together."""
     groups = COUNT_GROUPS[0]
-    while groups < COUNT_GROUPS[1] and groups * 4 < len(shingles):
+    while groups < COUNT_GROUPS[1] and groups < len(shingles):
         groups *= 2
     counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
     return counts.astype(np.int32)
@@ -167,6 +170,20 @@ def close_points(vectors: np.ndarray, sizes: np.ndarray, groups: np.ndarray) ->
     return np.concatenate(left), np.concatenate(right)
 
 
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return (members.join(roots, members["set_id"] == roots["node"], "left")
+            .select("block", "set_id", F.coalesce("root", "set_id").alias("root")))
+
+
+def _pivot_pairs(rooted: DataFrame) -> DataFrame:
+    """Each member with its block's pivots of other groups. A hash picks the pivots, so blocks with common members share them."""
+    order = lambda n: F.min(F.struct(F.xxhash64("set_id", F.lit(n)).alias("rank"), "set_id", "root"))
+    pivots = (rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array(*map(order, range(PIVOTS))).alias("pivots"))
+              .where("low < high").select("block", "pivots"))
+    return (rooted.join(pivots, "block").select("set_id", "root", F.explode("pivots").alias("pivot")).where("root <> pivot.root")
+            .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct())
+
+
 def _search(members: DataFrame) -> DataFrame:
     """Candidate pairs of the blocks; ``members`` has block, tile, set_id, root, size and vector."""
 
@@ -289,8 +306,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     roots = connected_components(links)
 
     # Every pair with a block's first member is settled, so the others remain.
-    rooted = (members.where("set_id <> first").join(roots, members["set_id"] == roots["node"], "left")
-              .select("block", "set_id", F.coalesce("root", "set_id").alias("root")))
+    others = members.where("set_id <> first")
+    pairs = kept(_bounded(_pivot_pairs(_rooted(others, roots)), sets), "near-pivots")
+    links = links.union(kept(_verified(pairs, docs, sets), "pivot-links"))
+    roots = connected_components(links)
+
+    rooted = _rooted(others, roots)
     mixed = (rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("members")).where("low < high").select("block", "members"))
     open_blocks = rooted.join(mixed, "block").join(sets.select("set_id", "n", "vector"), "set_id")
