@@ -5,10 +5,9 @@ up to ``scale`` decimals (whole numbers by default); an all-NULL column has
 no fill value and stays NULL. NaN is not a missing value here; callers turn
 NaN into NULL first when they want it filled.
 
-Exact medians come from ``operators.quantiles.exact_medians``: a bounded
-sketch brackets the middle ranks, then only the values inside the bracket are
-grouped, so no task merges every distinct value. ``exact=False`` uses the
-sketch alone.
+Exact medians come from ``operators.quantiles.exact_medians``, which counts
+values in ranges, so no task merges every distinct value. ``exact=False`` uses
+a fixed-size sketch instead.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ def fill_values(df: DataFrame, mean_columns: list[str], median_columns: list[str
     """Mean and median fill values plus NULL counts.
 
     Means, NULL counts and approximate medians take one pass over ``df``;
-    exact medians add the two bounded passes of ``exact_medians``.
+    exact medians add the pass of ``exact_medians``.
     """
     medians = exact_medians(df, median_columns) if exact and median_columns else {}
     stats = {}

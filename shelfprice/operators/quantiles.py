@@ -1,23 +1,19 @@
-"""Exact medians with bounded state per task and in the final merge.
+"""Exact medians and quantiles without gathering a column's distinct values.
 
 Spark's ``median`` merges one counter per distinct value of the whole column
-in a single final task. Here a first pass takes a quantile sketch
-(``percentile_approx``, fixed size) that brackets the middle ranks; a second
-pass counts the values below the bracket and groups the values inside it,
-which are few because the bracket spans a tiny share of the ranks. The exact
-middle values are then read off those counts. If a sketch ever misses the
-middle ranks the column falls back to ``median``. NULL and NaN are ignored.
+in a single final task. Here the counters are spread over ranges of values.
+One sum per range tells which range holds a wanted rank, and only the values
+at those ranks reach the driver. NULL and NaN are ignored.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 100_000
-_BELOW = float("-inf")
+from shelfprice.session import shared_dir
 
 
 def _value(col: str):
@@ -25,59 +21,6 @@ def _value(col: str):
     return F.when(~F.isnan(v), v)
 
 
-def _pick(below: int, band: list[tuple[float, int]], rank: int) -> float | None:
-    """The value at 0-based ``rank`` given the count below the band and the band's sorted counts."""
-    seen = below
-    for value, count in band:
-        if rank < seen + count:
-            return value if rank >= seen else None
-        seen += count
-    return None
-
-
-def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Median of each column: the middle value, or Spark's interpolation of the two middle values."""
-    width = 3.0 / SKETCH_ACCURACY
-    first = df.agg(*[
-        agg for i, c in enumerate(columns) for agg in (
-            F.count(_value(c)).alias(f"n{i}"),
-            F.percentile_approx(_value(c), [max(0.0, 0.5 - width), min(1.0, 0.5 + width)],
-                                SKETCH_ACCURACY).alias(f"b{i}"))
-    ]).first()
-    counts = {c: first[f"n{i}"] for i, c in enumerate(columns)}
-    bounds = {c: first[f"b{i}"] for i, c in enumerate(columns)}
-    live = [c for c in columns if counts[c]]
-    result: dict[str, float | None] = {c: None for c in columns}
-    if not live:
-        return result
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("c"), _value(c).alias("v")) for c in live
-    ])))
-    lo = F.create_map(*[x for c in live for x in (F.lit(c), F.lit(bounds[c][0]))])[F.col("c")]
-    hi = F.create_map(*[x for c in live for x in (F.lit(c), F.lit(bounds[c][1]))])[F.col("c")]
-    key = F.when(F.col("v") < lo, F.lit(_BELOW)).otherwise(F.col("v"))
-    band_rows = (long.where(F.col("v").isNotNull() & (F.col("v") <= hi))
-                 .groupBy("c", key.alias("k")).agg(F.count(F.lit(1)).alias("n")).collect())
-    fallback = []
-    for c in live:
-        rows = [(r["k"], r["n"]) for r in band_rows if r["c"] == c]
-        below = sum(n for k, n in rows if k == _BELOW)
-        band = sorted((k, n) for k, n in rows if k != _BELOW)
-        position = (counts[c] - 1) * 0.5
-        lower, higher = math.floor(position), math.ceil(position)
-        a, b = _pick(below, band, lower), _pick(below, band, higher)
-        if a is None or b is None:
-            fallback.append(c)
-        elif lower == higher or a == b:
-            result[c] = a
-        else:
-            result[c] = (higher - position) * a + (position - lower) * b
-    if fallback:
-        row = df.agg(*[F.median(_value(c)).alias(c) for c in fallback]).first()
-        result.update({c: row[c] for c in fallback})
-    return result
-
-
 def _interpolate(position: float, a: float, b: float) -> float:
     lower, higher = math.floor(position), math.ceil(position)
     if lower == higher or a == b:
@@ -85,53 +28,48 @@ def _interpolate(position: float, a: float, b: float) -> float:
     return (higher - position) * a + (position - lower) * b
 
 
+def _quantiles(values: DataFrame, quantiles: list[float]) -> dict[tuple, float | None]:
+    """Quantiles of ``v`` per value of ``g``, keyed by group and quantile."""
+    spark = values.sparkSession
+    shared_dir(spark)
+    # The checkpoint pins each value's range, so summing and picking see the same ranges.
+    counts = (values.groupBy("g", "v").agg(F.count("v").alias("n")).repartitionByRange("g", "v")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    ranges: dict = {}
+    for row in counts.groupBy("g", "part").agg(F.sum("n").alias("n")).collect():
+        ranges.setdefault(row["g"], []).append((row["part"], row["n"]))
+    totals = {g: sum(n for _, n in parts) for g, parts in ranges.items()}
+    wanted = []
+    for g, parts in ranges.items():
+        positions = [(totals[g] - 1) * q for q in quantiles] if totals[g] else []
+        ranks, before = {r for p in positions for r in (math.floor(p), math.ceil(p))}, 0
+        for part, n in sorted(parts):
+            wanted += [(g, part, r - before, r) for r in ranks if before <= r < before + n]
+            before += n
+    if not wanted:
+        return {(g, q): None for g in ranges for q in quantiles}
+    places = spark.createDataFrame(wanted, f"of {values.schema['g'].dataType.simpleString()}, within int, at long, rank long")
+    here = F.col("g").eqNullSafe(F.col("of")) & (F.col("part") == F.col("within"))
+    ends = F.sum("n").over(Window.partitionBy("g", "part").orderBy("v"))
+    # At most two places per group and quantile are broadcast.
+    found = (counts.join(F.broadcast(places), here, "left_semi").withColumn("end", ends)
+             .join(F.broadcast(places), here & (F.col("at") < F.col("end")) & (F.col("at") >= F.col("end") - F.col("n"))))
+    at = {(r["g"], r["rank"]): r["v"] for r in found.select("g", "rank", "v").collect()}
+    return {(g, q): _interpolate(p, at[g, math.floor(p)], at[g, math.ceil(p)]) if totals[g] else None
+            for g in ranges for q in quantiles for p in [(totals[g] - 1) * q]}
+
+
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Median of each column: the middle value, or Spark's interpolation of the two middle values."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("g"), _value(c).alias("v")) for c in columns])))
+    found = _quantiles(values, [0.5])
+    return {c: found.get((c, 0.5)) for c in columns}
+
+
 def grouped_exact_quantiles(df: DataFrame, group: str, column: str,
                             quantiles: list[float]) -> dict[tuple, float | None]:
     """Exact quantiles of ``column`` per value of ``group``, as Spark's ``percentile`` computes them.
 
-    The groups must be few (their sketches and brackets are collected). Per
-    group, a fixed-size sketch brackets each wanted rank; a second pass
-    counts the rows below each bracket and groups only the values inside it.
-    Groups whose brackets miss fall back to ``percentile`` for that group.
+    The groups must be few, since their results are collected.
     """
-    width = 3.0 / SKETCH_ACCURACY
-    probes = [p for q in quantiles for p in (max(0.0, q - width), min(1.0, q + width))]
-    value = _value(column)
-    first = df.groupBy(group).agg(F.count(value).alias("n"),
-                                  F.percentile_approx(value, probes, SKETCH_ACCURACY).alias("b")).collect()
-    counts = {r[group]: r["n"] for r in first}
-    spark = df.sparkSession
-    bounds_rows = [(r[group], i, r["b"][2 * i], r["b"][2 * i + 1]) for r in first if r["n"]
-                   for i in range(len(quantiles))]
-    result: dict[tuple, float | None] = {(g, q): None for g in counts for q in quantiles}
-    if not bounds_rows:
-        return result
-    group_type = df.schema[group].dataType.simpleString()
-    bounds = spark.createDataFrame(bounds_rows, f"g {group_type}, qi int, lo double, hi double")
-    rows = df.select(F.col(group).alias("g"), value.alias("v")).where(F.col("v").isNotNull())
-    # At most (groups x quantiles) bracket rows are broadcast.
-    tagged = rows.join(F.broadcast(bounds), rows["g"].eqNullSafe(bounds["g"])).drop(bounds["g"])
-    key = F.when(F.col("v") < F.col("lo"), F.lit(_BELOW)).otherwise(F.col("v"))
-    band_rows = (tagged.where(F.col("v") <= F.col("hi"))
-                 .groupBy("g", "qi", key.alias("k")).agg(F.count(F.lit(1)).alias("n")).collect())
-    fallback = set()
-    for g in counts:
-        if not counts[g]:
-            continue
-        for i, q in enumerate(quantiles):
-            rows_gq = [(r["k"], r["n"]) for r in band_rows if r["g"] == g and r["qi"] == i]
-            below = sum(n for k, n in rows_gq if k == _BELOW)
-            band = sorted((k, n) for k, n in rows_gq if k != _BELOW)
-            position = (counts[g] - 1) * q
-            a = _pick(below, band, math.floor(position))
-            b = _pick(below, band, math.ceil(position))
-            if a is None or b is None:
-                fallback.add(g)
-            else:
-                result[(g, q)] = _interpolate(position, a, b)
-    for g in fallback:
-        cond = F.col(group).isNull() if g is None else F.col(group) == F.lit(g)
-        row = df.where(cond).agg(*[F.percentile(value, q).alias(f"q{i}") for i, q in enumerate(quantiles)]).first()
-        for i, q in enumerate(quantiles):
-            result[(g, q)] = row[f"q{i}"]
-    return result
+    return _quantiles(df.select(F.col(group).alias("g"), _value(column).alias("v")), quantiles)

@@ -41,10 +41,9 @@ def price_history_changes(spark: SparkSession, folder: str) -> DataFrame:
 def title_price_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Listings and exact price quartiles for each of the 15 most listed titles and 'others'.
 
-    Quartiles come from ``grouped_exact_quantiles``: a fixed-size sketch per
-    bucket brackets each quartile's rank and only the prices inside the
-    brackets are grouped, so the large 'others' bucket never has all its
-    distinct prices merged in one task.
+    Quartiles come from ``grouped_exact_quantiles``, which counts prices in
+    ranges, so the large 'others' bucket never has all its distinct prices
+    merged in one task.
     """
     raw = raw_listings(spark, folder).select("product_title", nan_to_null(F.col("product_price")).alias("price"))
     top = (raw.where(F.col("product_title").isNotNull() & (F.col("product_title") != OTHERS))
