@@ -1,18 +1,19 @@
 """Finding benchmark items in a corpus.
 
-Windows as long as an item are laid over the texts wherever at least two of the
-item's rarest words stand in their places. Each window and
-item has a 60-bit SimHash of its words. Two fingerprints that differ in at most
-``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks of bits, so an
-equi-join on blocks finds all of them. Candidates are then compared on their
-word shingles, each weighted by how often it occurs.
-
-All of this is DataFrame operations. The corpus is scanned for the rare words
-first; only texts that hold some are joined with their windows.
+An item is found where a text has a window as long as the item whose word
+shingles, each weighted by how often it occurs, are similar enough. Such a window
+lacks at most a quarter of the item's shingles, so it has at least one of any
+larger choice of them. The corpus is scanned for such a choice of each item's
+rarest shingles. Texts that hold one are then compared with the item at every
+place where enough of its shingles are close together, so no window is missed.
+
+All of this is DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,7 @@ from shelfprice.llm.columns import let
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-RADIUS = 9
-BLOCK_BITS = 6
-RARE_WORDS = 6  # words of an item that place its windows
-AGREEING_WORDS = 2  # how many of them must call for the same window, if the item has as many
+PRINT_BITS = 60
 
 
 def words(text: Column) -> Column:
@@ -36,18 +34,12 @@ def fingerprint(tokens: Column) -> Column:
 
     def combined(hashed: Column) -> Column:
         bit = lambda b: F.aggregate(hashed, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int")) * 2 > F.size(hashed)
-        return F.aggregate(F.sequence(F.lit(0), F.lit((RADIUS + 1) * BLOCK_BITS - 1)), F.lit(0).cast("long"), lambda found, b: (
+        return F.aggregate(F.sequence(F.lit(0), F.lit(PRINT_BITS - 1)), F.lit(0).cast("long"), lambda found, b: (
             found + F.when(bit(b), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0))))
 
     return let(F.transform(tokens, lambda w: F.xxhash64(w)), combined)
 
 
-def _blocks(print_column: str) -> Column:
-    """The numbered blocks of a fingerprint."""
-    value = F.col(print_column)
-    return F.array(*[F.shiftright(value, i * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1) + i * 2**BLOCK_BITS for i in range(RADIUS + 1)])
-
-
 def shingles(tokens: Column) -> Column:
     """Runs of words as texts; fewer words than a run are one."""
     return let(tokens, lambda t: F.transform(F.sequence(F.lit(1), F.greatest(F.size(t) - SHINGLE_WORDS + 1, F.lit(1))),
@@ -61,20 +53,35 @@ def similarity(one: Column, two: Column) -> Column:
     return let(one, lambda a: let(two, lambda b: let(both(a, b), lambda n: n / (F.size(a) + F.size(b) - n))))
 
 
+def _hashes(tokens: Column, length: Column | int) -> Column:
+    """A hash of each run of ``length`` words; none if there are fewer words."""
+    return let(tokens, lambda t: F.when(F.size(t) >= length, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(t) - length + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(t, i, length)))).otherwise(F.array().cast("array<long>")))
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
-    return (benchmark.select(F.col("item_id"), words(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
-            .withColumn("print", fingerprint(F.col("tokens"))))
+    items = benchmark.select("item_id", words(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
+    return (items.withColumn("length", F.least(F.size("tokens"), F.lit(SHINGLE_WORDS)))
+            .withColumn("hashes", _hashes(F.col("tokens"), F.col("length"))))
+
+
+def _rarest(items: DataFrame) -> DataFrame:
+    """So many of each item's shingles, rarest among the items first, that a similar window has one of them."""
+    each = items.select("item_id", "length", F.size("hashes").alias("size"), F.explode(F.array_distinct("hashes")).alias("hash"))
+    shared = each.groupBy("hash").agg(F.count("*").alias("items"))
+    enough = F.floor(F.col("size") * (1 - SIMILARITY)).cast("int") + 1
+    return (each.join(shared, "hash").groupBy("item_id", "length", "size").agg(F.array_sort(F.collect_list(F.struct("items", "hash"))).alias("ranked"))
+            .select("item_id", "length", F.explode(F.slice("ranked", F.lit(1), enough)).alias("r")).select("item_id", "length", "r.hash"))
 
 
-def _places(items: DataFrame) -> DataFrame:
-    """Each item's rarest words: those in the fewest items, longer ones first."""
-    each = items.select("item_id", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "word")) \
-        .groupBy("item_id", "size", "word").agg(F.min("at").alias("at"))
-    shared = each.groupBy("word").agg(F.count("*").alias("items"))
-    ranked = each.join(shared, "word").groupBy("item_id", "size").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("items", (-F.length("word")).alias("short"), "word", "at"))), 1, RARE_WORDS).alias("rare"))
-    needed = F.least(F.size("rare"), F.lit(AGREEING_WORDS)).alias("needed")
-    return ranked.select("item_id", "size", needed, F.explode("rare").alias("r")).select("item_id", "size", "needed", "r.word", "r.at")
+def _best_similarity(text: Column, item: Column, item_hashes: Column, length: Column) -> Column:
+    """The largest similarity of an item to a window of its length in a text; null if none comes close."""
+    size = F.size(item_hashes)
+    places = lambda hashes: F.filter(F.transform(hashes, lambda h, i: F.when(F.array_contains(item_hashes, h), i)), lambda i: i.isNotNull())
+    # A best window starts with a shingle of the item, and has enough of them before it ends.
+    starts = lambda found: F.filter(found, lambda at, i: F.get(found, i + F.ceil(size * SIMILARITY).cast("int") - 1) < at + size)
+    return let(text, lambda t: F.array_max(F.transform(let(places(_hashes(t, length)), starts), lambda at: similarity(
+        shingles(F.slice(t, at + 1, F.size(item))), shingles(item)))))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -87,17 +94,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = _items(benchmark)
-    spots = (texts.select("doc_id", F.posexplode(words(F.col("text"))).alias("pos", "word")).join(_places(items), "word")
-             .groupBy("doc_id", (F.col("pos") - F.col("at")).alias("start"), "item_id", "size", "needed").count().where("count >= needed")
-             .groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest("start", F.lit(0)).alias("start"), "size")).alias("spots")))
-    cut = let(words(F.col("text")), lambda all_words: F.transform("spots", lambda s: F.slice(all_words, s["start"] + 1, s["size"])))
-    windows = (texts.join(spots, "doc_id").select("doc_id", F.explode(cut).alias("window"))
-               .withColumn("print", fingerprint(F.col("window"))))
-    known = items.select("item_id", F.col("tokens"), F.col("print").alias("item_print"), F.explode(_blocks("print")).alias("block"))
-    near = (windows.withColumn("block", F.explode(_blocks("print"))).join(known, "block")
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
-    return (near.select("doc_id", "item_id", "window", "tokens").distinct()
-            .select("doc_id", "item_id", similarity(shingles(F.col("window")), shingles(F.col("tokens"))).alias("similarity"))
+    rarest = _rarest(items)
+    # Items shorter than a shingle are looked up by runs of their own length; without such items those scans fall away.
+    holders = [texts.select("doc_id", F.explode(_hashes(words(F.col("text")), n)).alias("hash"))
+               .join(rarest.where(F.col("length") == n).select("item_id", "hash"), "hash").select("doc_id", "item_id")
+               for n in range(1, SHINGLE_WORDS + 1)]
+    pairs = reduce(DataFrame.union, holders).distinct()
+    best = _best_similarity(words(F.col("text")), F.col("tokens"), F.col("hashes"), F.col("length"))
+    return (texts.join(pairs, "doc_id").join(items, "item_id").select("doc_id", "item_id", best.alias("similarity"))
             .where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 
 

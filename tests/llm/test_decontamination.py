@@ -1,7 +1,9 @@
 """Benchmark items are found in texts that hold them, and nowhere else."""
 
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.llm.decontamination import find_items, fingerprint, mark_contaminated, shingles, similarity, words
@@ -31,6 +33,29 @@ def test_leaks(spark):
     assert find_items(docs, benchmark.limit(0)).count() == find_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_edited_copies_of_short_items(spark):
+    rng = random.Random(12)
+    items = [prose(rng, 18 + i % 8) for i in range(60)]
+    rows, want = [], {}
+    for i, item in enumerate(items):
+        w = item.split(" ")
+        copies = [["new1", *w[1:-1], "new2"], [*w[:-2], "new1", "new2"], ["new1", "new2", *w[2:]], [*w[:-1], "new1", w[-1]], [w[0], "new1", *w[1:]]]
+        for k, copy in enumerate(copies):
+            rows.append((10 * i + k, f"{prose(rng, 40)} {' '.join(copy)} {prose(rng, 40)}"))
+            windows = [plain_similarity(rows[-1][1].lower().split()[a:a + len(w)], item.lower().split()) for a in range(80)]
+            if max(windows) >= 0.75:
+                want[10 * i + k, i] = max(windows)
+    assert len(want) > 200
+    found = find_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): r.similarity for r in found.collect()}
+    assert got == pytest.approx(want)
+
+
+def plain_similarity(one, two):
+    a, b = (Counter(tuple(t[i:i + 5]) for i in range(len(t) - 4)) for t in (one, two))
+    return (a & b).total() / (a | b).total()
+
+
 def test_similarity_weighs_repeats(spark):
     df = spark.createDataFrame([("a b c d e f", "a b c d e f g"), ("a b a b a b a b", "a b a b a b"), ("x", "x"), ("x", "y")], "a string, b string")
     got = df.select(similarity(shingles(words(F.col("a"))), shingles(words(F.col("b"))))).collect()
