@@ -29,17 +29,18 @@ from shelfprice.session import run_dir
 
 BLOCK_TOKENS = 1 << 20
 DISCOUNTED = 5  # counts up to this one are discounted
-PAIR_WORD_COUNT = 5  # words with fewer occurrences are neither histories nor followers of tabulated pairs
 SPREAD_HISTORIES = 256  # a history with over one in so many tokens is dealt over several parts
 _END = np.uint64(0xE0D0E0D0E0D0E0D0)  # stands before and after every text
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compressed values: all their first bytes, then all second ones and so on, as high bytes are much alike."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes, dtype=np.int64) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), dtype)
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
 
 
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
@@ -154,7 +155,7 @@ def _answer_words(parts: int):
 
 
 class _Pairs:
-    """The distinct pairs of a block that may be tabulated, in the order in which parts are asked."""
+    """The distinct pairs of a block whose words both occur in training, in the order in which parts are asked."""
 
     def __init__(self, block: _Block, row: dict, parts: int, share: int):
         order, starts = block.parts(parts)
@@ -163,7 +164,7 @@ class _Pairs:
             here = order[starts[got["part"]]:starts[got["part"] + 1]]
             self.ids[here], self.counts[here] = _unpack(got["ids"]), _unpack(got["counts"])
         self.before = block.histories()
-        known = self.counts >= PAIR_WORD_COUNT
+        known = self.counts > 0
         self.tabled = known[self.before] & known[block.codes]
         both = self.before[self.tabled].astype(np.int64) * len(block.words) + block.codes[self.tabled]
         pairs, self.where = np.unique(both, return_inverse=True)
@@ -191,6 +192,8 @@ def _answer_pairs(words: _Words):
         rows = table.to_pylist()
         get = lambda name: [_unpack(r[name]) for r in rows]
         firsts, seconds, weights, seen, asked = (get(n) for n in ("firsts", "seconds", "second_counts", "seen", "asked"))
+        firsts = [np.cumsum(steps) for steps in firsts]
+        weights = [w[np.unique(k, return_inverse=True)[1]] for w, k in zip(weights, seconds)]
         ends = np.cumsum([0] + [len(k) for k in firsts])
         firsts, seconds, weights, seen = (np.concatenate(x) for x in (firsts, seconds, weights, seen))
         order = np.lexsort((seconds, firsts))
@@ -268,7 +271,9 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
                 s = pairs.order[pairs.starts[part]:pairs.starts[part + 1]]
                 asked = pairs.asked[pairs.asked_order[pairs.asked_starts[part]:pairs.asked_starts[part + 1]]]
                 if len(asked):
-                    sent = (pairs.ids[pairs.first[s]], pairs.ids[pairs.second[s]], pairs.counts[pairs.second[s]], pairs.seen[s], pairs.ids[asked])
+                    # Histories are in order and sent as steps; a follower's count is sent once.
+                    seconds, once = pairs.ids[pairs.second[s]], np.unique(pairs.ids[pairs.second[s]], return_index=True)[1]
+                    sent = (np.diff(pairs.ids[pairs.first[s]], prepend=0), seconds, pairs.counts[pairs.second[s[once]]], pairs.seen[s], pairs.ids[asked])
                     yield pa.record_batch([pa.array([part], pa.int64()), pa.array([row["block"]], pa.int64()), *[pa.array([_pack(x)]) for x in sent]],
                                           ["part", "block", "firsts", "seconds", "second_counts", "seen", "asked"])
 

@@ -25,8 +25,6 @@ def plain_scores(rows):
             t = tokens(text)
             single.update(t)
             pairs.update((a, b) for a, b in zip([END] + t, t))
-    keep = {w for w, c in single.items() if c >= katz.PAIR_WORD_COUNT}
-    pairs = {p: c for p, c in pairs.items() if p[0] in keep and p[1] in keep}
     of = lambda counts: katz.discounts(np.array([0] + [sum(c == r for c in counts) for r in range(1, 7)]))
     d1, d2 = of(single.values()), of(pairs.values())
     total = sum(single.values())
@@ -73,6 +71,13 @@ def test_matches_plain_model(spark, monkeypatch, block, spread):
         assert sum(chance(history, w) for w in single) + chance(history, "absent") == pytest.approx(1)
 
 
+def test_pairs_of_rare_words_count_as_seen(spark):
+    rows = [(i, prose(random.Random(i), 80, 50), False) for i in range(20)]
+    rows += [(50, "rare1 rare2", False), (51, "rare3 rare4", False), (60, "rare1 rare2", True), (61, "rare1 rare4", True)]
+    got = {r.doc_id: r.score for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), "held").collect()}
+    assert got[60] == pytest.approx(got[50]) and got[60] > got[61] + 1
+
+
 def test_nothing_to_train_on(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     rows = katz.score_texts(df, "true").collect()
