@@ -32,8 +32,8 @@ def features(page: list[Block]) -> np.ndarray:
         for word in block.path:
             row[_slot(word, PATH_SIZE)] = 1
         words = block.text.split()
-        for word in words[:64]:
-            row[PATH_SIZE + _slot(word.lower(), WORD_SIZE)] += 1 / min(len(words), 64)
+        for word in words:
+            row[PATH_SIZE + _slot(word.lower(), WORD_SIZE)] += 1 / len(words)
         size = len(block.text)
         row[-MEASURES:] = (np.log1p(size) / 8, np.log1p(len(words)) / 6, min(1, block.linked / size), min(1, 20 * sum(map(block.text.count, ".,;!?")) / size),
                            block.text[-1] in ".!?…\"”", 1)

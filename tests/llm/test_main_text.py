@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from shelfprice.llm.block_labeller import Labeller, pad
-from shelfprice.llm.html_blocks import blocks
+from shelfprice.llm.block_labeller import PATH_SIZE, WORD_SIZE, Labeller, features, pad
+from shelfprice.llm.html_blocks import Block, blocks
 from shelfprice.llm.main_text import extract_main_text, train_labeller
 from shelfprice.llm.page_layouts import layout
 from tests.llm.texts import prose
@@ -70,3 +70,9 @@ def test_open_elements_and_inline_text():
     found = blocks("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e</table>f<i>g</i>h")
     assert [b.text for b in found] == ["a", "b", "c", "d", "e", "fgh"]
     assert [b.path.count("li") for b in found] == [1, 2, 1, 0, 0, 0]
+
+
+def test_all_words_of_a_block_count():
+    start, end = "one " * 200, "two " * 200
+    long, turned = features([Block(["p"], start + end, 0), Block(["p"], end + start, 0)])[:, PATH_SIZE:PATH_SIZE + WORD_SIZE]
+    assert long == pytest.approx(turned, abs=1e-4) and long.sum() == pytest.approx(1, abs=1e-4)
