@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import decontamination, exact_dedup, katz, line_dedup, main_text, ngram_join, packing, quality_rules, warc
+from shelfprice.llm import (
+    decontamination,
+    exact_dedup,
+    katz,
+    line_dedup,
+    main_text,
+    ngram_join,
+    packing,
+    quality_rules,
+    target_sampling,
+    vector_codes,
+    warc,
+)
 from shelfprice.session import run_dir
 from shelfprice.sources.tables import read_table
 
@@ -89,3 +101,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words resemble the benchmark's."""
+    return target_sampling.draw_towards_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every usable embedding, and how far it is from the vector."""
+    return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
