@@ -58,8 +58,16 @@ class CurrentTable:
         return latest_by_key(self.spark.read.parquet(self.path).drop("part"), self.key)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
-        """Replaces the parts of all batches in ``batch``, which holds every row of each; returns the new table."""
+        """Replaces the parts of all batches in ``batch``, which holds every row of each; returns the new table.
+
+        Fails, with the table as it was, if a batch lacks keys that its part already has.
+        """
         winners = latest_by_key(batch, self.key, self.batch_col).withColumn("part", F.col(self.batch_col))
-        (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part")
+        if path_exists(self.spark, self.path):
+            held = self.spark.read.parquet(self.path).select("part", self.key).join(winners.select("part").distinct(), "part", "left_semi")
+            if lost := held.join(winners.select("part", self.key), ["part", self.key], "left_anti").head(1):
+                raise ValueError(f"batch {lost[0]['part']} lacks rows it had before, such as {self.key} {lost[0][self.key]}")
+        # Each part gets a few files of even size, however many tasks hold its rows.
+        (winners.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part")
          .parquet(self.path))
         return self.read()

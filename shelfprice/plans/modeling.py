@@ -30,8 +30,9 @@ from shelfprice.plans.listings import (
     save_feature_state,
     transform_listings,
 )
-from shelfprice.session import folder_digest, path_exists, shared_dir
+from shelfprice.session import folder_digest, shared_dir
 from shelfprice.sources.tables import raw_listings
+from shelfprice.sources.versions import current_version, new_version, publish_version
 
 LABEL = "price"
 METRICS = ["r2", "mae", "rmse", "mse", "explained_variance"]
@@ -261,13 +262,17 @@ class PriceModel:
 
 
 def save_model(model: PriceModel, path: str) -> None:
-    """Overwrites the saved pipeline, vocabulary and fill values under ``path``."""
+    """Saves pipeline, vocabulary and fill values as the next version under ``path``; scorers see it once all are there."""
     spark = SparkSession.getActiveSession()
-    model.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
-    save_feature_state(spark, model.state, path)
+    version = new_version(path)
+    model.pipeline.write().save(os.path.join(version, "pipeline"))
+    save_feature_state(spark, model.state, version)
+    publish_version(spark, path, version)
 
 
 def load_model(spark: SparkSession, path: str) -> PriceModel:
+    """The last model saved in full under ``path``."""
+    path = current_version(spark, path)
     pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
     vocabulary = Vocabulary.from_frame(spark.read.parquet(os.path.join(path, "vocabulary")))
     fills = tuple(FillValue(r["column_name"], r["method"], r["fill_value"], r["filled"])
@@ -306,13 +311,13 @@ def saved_linear_model(spark: SparkSession, folder: str) -> tuple[PriceModel, Da
 def current_price_model(spark: SparkSession, folder: str) -> PriceModel:
     """The chosen model saved for ``folder``, else its linear model."""
     chosen = model_home(spark, folder)
-    return load_model(spark, chosen) if path_exists(spark, chosen) else linear_price_model(spark, folder)
+    return load_model(spark, chosen) if current_version(spark, chosen) else linear_price_model(spark, folder)
 
 
 def linear_price_model(spark: SparkSession, folder: str) -> PriceModel:
     """The linear model saved for ``folder``; trained and saved first only when there is none."""
     path = model_home(spark, folder, "linear")
-    return load_model(spark, path) if path_exists(spark, path) else saved_linear_model(spark, folder)[0]
+    return load_model(spark, path) if current_version(spark, path) else saved_linear_model(spark, folder)[0]
 
 
 def save_price_model(spark: SparkSession, folder: str) -> DataFrame:

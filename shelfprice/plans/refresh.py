@@ -34,7 +34,7 @@ def refresh(spark: SparkSession, raw: DataFrame, base: str, chosen: str = "linea
         fitted = comparison.models[chosen]
         save_model(PriceModel(fitted, state, list(fitted.stages[0].getInputCols())),
                    model_path or os.path.join(base, "model"))
-    comparison.table.write.mode("overwrite").parquet(os.path.join(base, "comparison"))
+    write_snapshot(comparison.table, os.path.join(base, "comparison"))
     return read_snapshot(spark, os.path.join(base, "comparison"))
 
 

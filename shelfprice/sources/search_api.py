@@ -25,8 +25,8 @@ from shelfprice.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-# (term, page, geo) -> (status, body, error)
-Transport = Callable[[str, int, str], tuple[int | None, str | None, str | None]]
+# (term, page, geo[, context]) -> (status, body, error)
+Transport = Callable[..., tuple[int | None, str | None, str | None]]
 
 LANDED_SCHEMA = ("term_id bigint, term string, page int, geo string, requested_at timestamp, status int, "
                  "body string, error string, landed_at timestamp")
@@ -53,10 +53,10 @@ def _fetcher(transport: Transport, page: int, geo: str):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for term_id, term in zip(batch["term_id"], batch["term"]):
+            for term_id, term, *context in zip(*(batch[c] for c in batch.columns)):
                 requested = pd.Timestamp.now(tz="UTC")
                 try:
-                    status, body, error = transport(term, page, geo)
+                    status, body, error = transport(term, page, geo, *context)
                 except Exception as exc:  # a failing transport must not fail the task
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
                 out.append({"term_id": term_id, "term": term, "page": page, "geo": geo, "requested_at": requested,
@@ -70,9 +70,12 @@ def _fetcher(transport: Transport, page: int, geo: str):
 
 
 def fetch_search(terms: DataFrame, transport: Transport, page: int = 1, geo: str = "US",
-                 partitions: int | None = None) -> DataFrame:
-    """One request per row of ``terms`` (term_id, term); returns the landed responses."""
-    source = terms.select("term_id", "term")
+                 partitions: int | None = None, context: str | None = None) -> DataFrame:
+    """One request per row of ``terms`` (term_id, term); returns the landed responses.
+
+    ``context`` names a column that the transport gets too, such as a page token or a recorded answer.
+    """
+    source = terms.select("term_id", "term", *[context] * (context is not None))
     if partitions:
         source = source.repartition(partitions)
     return source.mapInPandas(_fetcher(transport, page, geo), LANDED_SCHEMA)

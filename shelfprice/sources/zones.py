@@ -1,8 +1,8 @@
 """Storage zones: columnar snapshots, CSV landing files and file listings.
 
-Snapshots default to Parquet and take a format name, so a table format with
-atomic overwrite can be passed where one is installed. A snapshot is never
-overwritten while a job reads it: jobs write to a path other than their input.
+Snapshots default to Parquet. Writing one adds a version and then switches readers
+to it, so a stopped job leaves the snapshot before, and jobs that still read that
+one are not disturbed. Earlier versions stay until storage rules remove them.
 """
 
 from __future__ import annotations
@@ -13,13 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfprice.sources.versions import current_version, new_version, publish_version, published_versions
 
 def write_snapshot(df: DataFrame, path: str, format: str = "parquet") -> None:
-    df.write.format(format).mode("overwrite").save(path)
-
-
-def read_snapshot(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    return spark.read.format(format).load(path)
+    """Writes the next version of the snapshot at ``path`` and switches readers to it."""
+    version = new_version(path)
+    df.write.format(format).save(version)
+    publish_version(df.sparkSession, path, version)
+
+
+def read_snapshot(spark: SparkSession, path: str, format: str = "parquet", version: int | None = None) -> DataFrame:
+    """The current version of the snapshot at ``path``, or the one with the given number from 1 on."""
+    found = current_version(spark, path) if version is None else published_versions(spark, path)[version - 1]
+    if found is None:
+        raise FileNotFoundError(f"no snapshot has been published at {path}")
+    return spark.read.format(format).load(found)
 
 
 # Token written, unquoted, for NULL. Spark's reader compares values with the

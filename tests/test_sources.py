@@ -165,7 +165,7 @@ def test_damaged_bodies_and_odd_products(spark):
         1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: "malformed_json", 5: "no_products"}
 
 
-def test_every_readable_request_gets_an_answer(spark):
+def test_every_request_gets_an_answer(spark):
     from shelfprice.plans.scoring import responses
 
     requests = spark.createDataFrame([(1, "http", '{"data": []}'), (2, "function", "[{}, {}]"), (3, "function", "[]"), (4, "http", "broken"),
@@ -173,7 +173,8 @@ def test_every_readable_request_gets_an_answer(spark):
     scored = spark.createDataFrame([(2, "function", 1, 2.5), (2, "function", 0, None), (5, "http", 0, None)],
                                    "request_id long, endpoint string, position int, prediction double")
     assert {r.request_id: r.response for r in responses(requests, scored).collect()} == {
-        1: '{"predictions":[]}', 2: '[{"prediction":null},{"prediction":2.5}]', 3: "[]", 5: '{"predictions":[null]}'}
+        1: '{"predictions":[]}', 2: '[{"prediction":null},{"prediction":2.5}]', 3: "[]", 5: '{"predictions":[null]}',
+        4: '{"error":"the request cannot be read: malformed_json"}'}
 
 
 def test_smallest_int_is_kept(spark):
@@ -220,3 +221,14 @@ def test_a_second_ingest_requests_again_but_adds_no_old_rows(spark):
         rows, _ = ingest_listings(terms, send, *(os.path.join(base, n) for n in ("landing", "zone", "quarantine")))
         assert rows.count() == 2 and len(rows.collect()) == 2
         assert len(os.listdir(requests)) == run
+
+
+def test_odd_products_leave_the_others_in_place(spark):
+    """Products that are no objects, made up for this test, keep their rows and spoil no column."""
+    good = '{"asin": "A", "badges": {"rank": 1}, "n": 2}'
+    bodies = [f'{{"products": [{good}, 5, "abc", null, [1], "{{\\"q\\": 1}}", {good}]}}', f"{{'products': [{good}]}}", f'{{"products": [{good}]}} x', '{"products": 3}', "5", None]
+    elements = resp.product_elements(spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string"))
+    rows = resp.flatten_products(elements).orderBy("response_id", "position").collect()
+    assert [tuple(r) for r in rows] == [(0, i, *(("A", "1", "2") if i in (0, 6) else (None,) * 3)) for i in range(7)]
+    found = {r["field"]: (r["type"], r["nullable"]) for r in resp.infer_schema(elements).collect()}
+    assert found == {"asin": ("string", True), "badges": ("struct", True), "badges.rank": ("bigint", True), "n": ("bigint", True)}
