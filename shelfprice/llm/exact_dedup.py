@@ -10,11 +10,11 @@ Digests that repeat are then checked on the bytes of the texts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.fuse_filter import FuseFilter
@@ -22,6 +22,7 @@ from shelfprice.llm.text import utf8
 from shelfprice.session import run_dir
 
 BUCKET_DIGESTS = 50_000  # digests per bucket, on average
+SCREENED_DIGESTS = 20_000_000  # repeated digests whose filters, of about a byte each, are sent to every task
 
 
 def _plain(text: pa.StringScalar) -> bytes:
@@ -39,15 +40,19 @@ def _digests(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, "doc_id long, text_sha256 string")
 
 
-def _keys(digests: pa.ChunkedArray) -> np.ndarray:
-    return np.array([int(d[16:32], 16) for d in digests.to_pylist()], np.uint64)
+def _keys(digests: list[str]) -> np.ndarray:
+    return np.array([int(d[16:32], 16) for d in digests], np.uint64)
+
+
+def _bucket(digest: Column, buckets: int) -> Column:
+    return F.pmod(F.conv(F.substring(digest, 1, 12), 16, 10).cast("long"), F.lit(buckets))
 
 
 def build_filters(snapshot: DataFrame) -> DataFrame:
     """One filter per bucket of a snapshot's ``bucket`` and ``text_sha256``."""
 
     def build(table: pa.Table) -> pa.Table:
-        made = FuseFilter.build(_keys(table.column("text_sha256")))
+        made = FuseFilter.build(_keys(table.column("text_sha256").to_pylist()))
         return pa.table({"bucket": table.column("bucket")[:1], "seed": [made.seed], "segment": [made.segment],
                          "slots": pa.array([made.slots.tobytes()], pa.binary())})
 
@@ -64,7 +69,7 @@ def screen(incoming: DataFrame, filters: DataFrame) -> DataFrame:
             return digests.slice(0, 0)
         row = made.slice(0, 1).to_pylist()[0]
         found = FuseFilter(row["seed"], row["segment"], np.frombuffer(row["slots"], np.uint8))
-        return digests.filter(pa.array(found.may_hold(_keys(digests.column("text_sha256")))))
+        return digests.filter(pa.array(found.may_hold(_keys(digests.column("text_sha256").to_pylist()))))
 
     return (incoming.select("bucket", "text_sha256").distinct().groupBy("bucket")
             .cogroup(filters.groupBy("bucket")).applyInArrow(test, "bucket long, text_sha256 string"))
@@ -83,7 +88,7 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     _digests(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/digests")
     rows = spark.read.parquet(f"{folder}/digests")
     buckets = 1 + rows.count() // (batches * BUCKET_DIGESTS)
-    rows = (rows.withColumn("bucket", F.pmod(F.conv(F.substring("text_sha256", 1, 12), 16, 10).cast("long"), F.lit(buckets)))
+    rows = (rows.withColumn("bucket", _bucket(F.col("text_sha256"), buckets))
             .withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))))
 
     repeated = []
@@ -112,14 +117,41 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
         (F.coalesce("top_row", "row") == F.col("row")).alias("kept"), "text_sha256")
 
 
+def _repeated_test(several: DataFrame) -> Callable[[list[str]], np.ndarray]:
+    """Tells for digests whether they may be repeated ones; always yes if these are too many to send filters of them to all tasks."""
+    count = several.count()
+    if count > SCREENED_DIGESTS:
+        return lambda digests: np.ones(len(digests), bool)
+    buckets = 1 + count // BUCKET_DIGESTS
+    made = build_filters(several.withColumn("bucket", _bucket(F.col("text_sha256"), buckets))).collect()
+    sent = several.sparkSession.sparkContext.broadcast({r["bucket"]: (r["seed"], r["segment"], bytes(r["slots"])) for r in made})
+
+    def test(digests: list[str]) -> np.ndarray:
+        places = np.array([int(d[:12], 16) % buckets for d in digests], np.int64)
+        keys, found = _keys(digests), np.zeros(len(digests), bool)
+        for bucket in np.unique(places).tolist():
+            if bucket in sent.value:
+                seed, segment, slots = sent.value[bucket]
+                here = places == bucket
+                found[here] = FuseFilter(seed, segment, np.frombuffer(slots, np.uint8)).may_hold(keys[here])
+        return found
+
+    return test
+
+
 def _check_bytes(docs: DataFrame, several: DataFrame) -> None:
-    """Fails if two different texts share a repeated digest, instead of dropping one of them."""
+    """Fails if two different texts share a repeated digest, instead of dropping one of them.
+
+    Texts are screened by filters over the repeated digests, so the others do not leave their tasks.
+    """
+    may_repeat = _repeated_test(several)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = list({_plain(t) for t in batch.column(0)})  # copies meet here before they are sent
             found = [hashlib.sha256(t).hexdigest() for t in texts]
-            yield pa.record_batch([pa.array(found, pa.string()), pa.array(texts, pa.binary())], ["text_sha256", "bytes"])
+            sent = pa.record_batch([pa.array(found, pa.string()), pa.array(texts, pa.binary())], ["text_sha256", "bytes"])
+            yield sent.filter(pa.array(may_repeat(found)))
 
     texts = docs.select("text").mapInArrow(distinct, "text_sha256 string, bytes binary")
     differ = (texts.join(several, "text_sha256", "left_semi").distinct()

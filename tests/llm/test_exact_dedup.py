@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from shelfprice.llm import exact_dedup
 from shelfprice.llm.exact_dedup import exact_duplicates
 from shelfprice.llm.fuse_filter import FuseFilter
 from tests.llm.texts import prose
@@ -27,7 +28,9 @@ def plain(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_matches_grouping(spark):
+@pytest.mark.parametrize("screened", [0, 10**6])
+def test_matches_grouping(spark, monkeypatch, screened):
+    monkeypatch.setattr(exact_dedup, "SCREENED_DIGESTS", screened)
     rng = random.Random(2)
     texts = [prose(rng, rng.randrange(1, 40)) for _ in range(80)]
     texts += [t.upper() if rng.random() < 0.5 else t for t in rng.choices(texts[:20], k=150)] + ["", None, "", " ", "É", "é"]
