@@ -19,8 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.llm.text import slices_of
+
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+_SLICE = 1 << 23  # bytes of text tokenised at once, or a single longer text
 _KNOWN_WORDS = 1 << 20  # words whose tokens a worker remembers
 _WORD = re.compile(r"[^ \t\n\r\f\v]+")
 _PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,!?;:]+)")
@@ -57,7 +60,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers; null counts as empty."""
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         self._learn(words)
@@ -110,8 +113,7 @@ def pack(docs: DataFrame, tokenizer_file: str, with_ids: bool = True) -> DataFra
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(definition.value)
         for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
+            for batch in slices_of(whole, 1, _SLICE):
                 rows: list[tuple] = []
                 for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
                     ids, start = ids + end, 0

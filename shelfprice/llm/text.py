@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _PIECE = 1 << 18  # bytes hashed at once, unless a single word is longer
@@ -118,5 +119,17 @@ def shingles_of_texts(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         first = last
 
 
+def slices_of(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows with about ``size`` bytes of text in a column each, however long single texts are."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    ends = np.cumsum(lengths, dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first] - lengths[first]
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def utf8(value: str | None) -> bytes:
     return b"" if value is None else value.encode("utf-8", "surrogatepass")
