@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import connected_components
@@ -46,6 +46,11 @@ def _enough(overlap, sizes):
     return 7 * overlap >= 3 * sizes
 
 
+def _sizes_fit(one: str, two: str) -> Column:
+    """Whether two sets of these sizes can be similar: their overlap is at most the smaller one."""
+    return _enough(F.least(one, two), F.col(one) + F.col(two))
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingles in rising order."""
     for shingles in shingles_of_texts(texts, SHINGLE_WORDS):
@@ -172,15 +177,16 @@ def close_points(vectors: np.ndarray, sizes: np.ndarray, groups: np.ndarray) ->
 
 def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
     return (members.join(roots, members["set_id"] == roots["node"], "left")
-            .select("block", "set_id", F.coalesce("root", "set_id").alias("root")))
+            .select("block", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
 
 
 def _pivot_pairs(rooted: DataFrame) -> DataFrame:
     """Each member with its block's pivots of other groups. A hash picks the pivots, so blocks with common members share them."""
-    order = lambda n: F.min(F.struct(F.xxhash64("set_id", F.lit(n)).alias("rank"), "set_id", "root"))
+    order = lambda n: F.min(F.struct(F.xxhash64("set_id", F.lit(n)).alias("rank"), "set_id", "root", "n"))
     pivots = (rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array(*map(order, range(PIVOTS))).alias("pivots"))
               .where("low < high").select("block", "pivots"))
-    return (rooted.join(pivots, "block").select("set_id", "root", F.explode("pivots").alias("pivot")).where("root <> pivot.root")
+    return (rooted.join(pivots, "block").select("set_id", "root", "n", F.explode("pivots").alias("pivot"))
+            .where((F.col("root") != F.col("pivot.root")) & _sizes_fit("n", "pivot.n"))
             .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b")).distinct())
 
 
@@ -241,7 +247,7 @@ def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     one = sets.select(F.col("set_id").alias("a"), F.col("vector").alias("u"), F.col("n").alias("m"))
     two = sets.select(F.col("set_id").alias("b"), F.col("vector").alias("v"), F.col("n").alias("k"))
-    return (pairs.join(one, "a").join(two, "b").where("7 * least(m, k) >= 3 * (m + k)")
+    return (pairs.join(one, "a").join(two, "b").where(_sizes_fit("m", "k"))
             .select("a", "b", "u", "v", (F.col("m") + F.col("k")).alias("n")).mapInArrow(test, "a long, b long"))
 
 
@@ -292,16 +298,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = kept(described.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.max("vector").alias("vector")), "classes")
     # One shuffle by block serves the grouping and the join.
-    entries = described.select("set_id", F.explode("blocks").alias("block")).where("block is not null").repartition("block")
+    entries = described.select("set_id", F.col("n_shingles").alias("n"), F.explode("blocks").alias("block")).where("block is not null").repartition("block")
     name = F.xxhash64("set_id")
-    shared = (entries.groupBy("block").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count("*").alias("entries"),
+    shared = (entries.groupBy("block").agg(F.min(F.struct("set_id", "n")).alias("lowest"), F.max("set_id").alias("last"), F.count("*").alias("entries"),
                                            F.sum(name.bitwiseAND(2**32 - 1)).alias("low"), F.sum(F.shiftrightunsigned(name, 32)).alias("high"))
-              .where("first < last")
+              .where("lowest.set_id < last")
               # Texts that have one shingle in common often have more: of blocks with the same members one is enough.
-              .groupBy("first", "last", "entries", "low", "high").agg(F.min("block").alias("block")).select("block", "first"))
+              .groupBy("lowest", "last", "entries", "low", "high").agg(F.min("block").alias("block"))
+              .select("block", F.col("lowest.set_id").alias("first"), F.col("lowest.n").alias("first_n")))
     members = kept(entries.join(shared, "block").distinct(), "members")
 
-    stars = members.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
+    stars = members.where((F.col("set_id") != F.col("first")) & _sizes_fit("n", "first_n")).select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     links = kept(_verified(kept(_bounded(stars, sets), "near-stars"), docs, sets), "star-links")
     roots = connected_components(links)
 
@@ -314,7 +321,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rooted = _rooted(others, roots)
     mixed = (rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("members")).where("low < high").select("block", "members"))
-    open_blocks = rooted.join(mixed, "block").join(sets.select("set_id", "n", "vector"), "set_id")
+    open_blocks = rooted.join(mixed, "block").join(sets.select("set_id", "vector"), "set_id")
     # A block's points share the coordinates of its smallest set; pairs are bounded once more on all they have.
     more = _verified(kept(_bounded(kept(_search(open_blocks), "candidates"), sets), "near-candidates"), docs, sets)
     roots = connected_components(links.union(kept(more, "more-links")))
