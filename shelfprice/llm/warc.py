@@ -1,32 +1,44 @@
 """WARC archives of web pages, and removing repeated payloads from them.
 
-Archives are written by Spark's text writer, whose record end is that of WARC,
-and read as whole files, record by record. Deduplication shuffles only headers:
-of records with equal payload digests one stays a response, and the others
-become revisit records that refer to it.
+Archives are gzip files with a member per record, so a single record can be read
+from its offset. Those of other crawlers are read too, compressed or not, with all
+kinds of records. Deduplication shuffles only headers: of responses with equal
+payload digests one stays, and the others become revisit records that refer to it.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
+import time
 import uuid
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.text import utf8
+from shelfprice.llm.text import slices_of, utf8
 
 RECORDS_PER_FILE = 2000
-_END = "\r\n\r\n"
+_BATCH_BYTES = 1 << 22
+_MEMBER_BYTES = (1 << 24) - 1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_DATE = "1970-01-01T00:00:00Z"  # for pages without a capture time
 
-RECORDS = ("record_id string, page_id long, url string, record_type string, refers_to string, payload_digest string, "
-           "payload_bytes long, payload binary")
+# Columns of a record with the header that holds each; the last four have none of that kind.
+HEADERS = {"record_id": "WARC-Record-ID", "page_id": "X-Page-ID", "date": "WARC-Date", "url": "WARC-Target-URI", "record_type": "WARC-Type",
+           "content_type": "Content-Type", "refers_to": "WARC-Refers-To", "refers_to_url": "WARC-Refers-To-Target-URI",
+           "refers_to_date": "WARC-Refers-To-Date", "payload_digest": "WARC-Payload-Digest", "payload_bytes": "X-Payload-Length"}
+_TYPES = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "http_head": pa.binary(), "payload": pa.binary()}
+RECORDS = pa.schema([(name, _TYPES.get(name, pa.string())) for name in [*HEADERS, "other_headers", "http_head", "payload"]])
+_SPARK_TYPES = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
+
+
+def _ddl(schema: pa.Schema) -> str:
+    return ", ".join(f"{field.name} {_SPARK_TYPES[field.type]}" for field in schema)
 
 
 def digest(payload: bytes) -> str:
@@ -34,103 +46,161 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(row: dict) -> str:
-    """One record without its end. A revisit has no payload of its own."""
-    body = "" if row["record_type"] == "revisit" else (row["payload"] or b"").decode("utf-8", "surrogatepass")
-    url = "".join((row["url"] or "").split())
-    head = {"WARC-Type": row["record_type"], "WARC-Record-ID": f"<{row['record_id']}>", "WARC-Date": _DATE,
-            "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{row['payload_digest']}", "Content-Type": "text/html",
-            "Content-Length": len(utf8(body)), "X-Payload-Length": row["payload_bytes"], "X-Page-ID": row["page_id"]}
-    if row["record_type"] == "revisit":
-        head |= {"WARC-Profile": _PROFILE, "WARC-Refers-To": f"<{row['refers_to']}>"}
-    lines = "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None)
-    return f"WARC/1.1\r\n{lines}\r\n{body}"
+def record_bytes(row: dict) -> bytes:
+    """One whole record. A revisit has no payload of its own."""
+    block = (row["http_head"] or b"") + (row["payload"] or b"")
+    values = {name: row[name] for name in HEADERS}
+    values["url"] = "".join((row["url"] or "").split()) or None
+    for name in ("record_id", "refers_to"):
+        values[name] = row[name] and f"<{row[name]}>"
+    if row["payload_digest"] and ":" not in row["payload_digest"]:
+        values["payload_digest"] = f"sha1:{row['payload_digest']}"
+    lines = [f"{HEADERS[name]}: {value}\r\n" for name, value in values.items() if value is not None]
+    if row["record_type"] == "revisit" and "warc-profile:" not in (row["other_headers"] or "").lower():
+        lines.append(f"WARC-Profile: {_PROFILE}\r\n")
+    head = f"WARC/1.1\r\n{''.join(lines)}{row['other_headers'] or ''}Content-Length: {len(block)}\r\n\r\n"
+    return utf8(head) + block + b"\r\n\r\n"
+
+
+def _compressed(record: bytes) -> bytes:
+    """A record as a gzip member, or several beyond 16 MB, without the last byte.
+
+    That byte is the highest one of the member's length and always zero, so it serves as the line end of Spark's text writer.
+    """
+    pieces = (record[at:at + _MEMBER_BYTES] for at in range(0, len(record), _MEMBER_BYTES))
+    return b"".join(gzip.compress(piece, 6, mtime=0) for piece in pieces)[:-1]
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Writes rows with the columns of ``RECORDS`` as compressed archives of at most ``RECORDS_PER_FILE`` records."""
+    """Writes rows with the columns of ``RECORDS`` as archives of at most ``RECORDS_PER_FILE`` records."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                yield pa.record_batch([pa.array([_record(r) for r in batch.slice(first, 200).to_pylist()], pa.string())], ["value"])
-
-    (records.mapInArrow(build, "value string").write.option("lineSep", _END).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
-
-
-def parse(archive: bytes) -> Iterator[dict]:
-    """The records of an archive's bytes, by their stated lengths."""
-    at = 0
-    while at < len(archive):
-        head_end = archive.index(b"\r\n\r\n", at)
-        head = dict(line.split(": ", 1) for line in archive[at:head_end].decode().split("\r\n")[1:])
-        start = head_end + 4
-        end = start + int(head["Content-Length"])
-        page = head.get("X-Page-ID")
-        yield {"record_id": head["WARC-Record-ID"].strip("<>"), "page_id": None if page is None else int(page),
-               "url": head["WARC-Target-URI"], "record_type": head["WARC-Type"],
-               "refers_to": head.get("WARC-Refers-To", "").strip("<>") or None,
-               "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:"),
-               "payload_bytes": int(head["X-Payload-Length"]), "payload": archive[start:end]}
-        at = end + 4
-
-
-def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """All records below ``path``, with the columns of ``RECORDS``; without payloads if only headers are needed."""
-    names = [c.split()[0] for c in RECORDS.split(", ")][:None if with_payload else -1]
+            for part in slices_of(batch, batch.num_columns - 1, _BATCH_BYTES):
+                yield pa.record_batch([pa.array([_compressed(record_bytes(r)) for r in part.to_pylist()], pa.binary())], ["value"])
+
+    (records.select(*RECORDS.names).mapInArrow(build, "value binary").select(F.col("value").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+
+
+def _headers(archive: BinaryIO) -> list[tuple[str, str]]:
+    """Names and values up to the empty line; a line that starts with a blank goes on with the one before."""
+    found = []
+    while line := archive.readline().rstrip(b"\r\n"):
+        text = line.decode("utf-8", "replace")
+        if text[0] in " \t" and found:
+            found[-1] = (found[-1][0], f"{found[-1][1]} {text.strip()}")
+        else:
+            name, _, value = text.partition(":")
+            found.append((name.strip(), value.strip()))
+    return found
+
+
+def parse(content: bytes) -> Iterator[dict]:
+    """All records of an archive's bytes, with the columns of ``RECORDS``. An archive that breaks off raises an error."""
+    archive = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content))) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
+    columns = {header.lower(): name for name, header in HEADERS.items()}
+    while version := archive.readline():
+        if not version.strip():
+            continue
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"a record starts with {version[:40]!r}")
+        record, others, length = dict.fromkeys(RECORDS.names), [], 0
+        for name, value in _headers(archive):
+            if name.lower() == "content-length":
+                length = int(value)
+            elif name.lower() in columns:
+                record[columns[name.lower()]] = value
+            else:
+                others.append(f"{name}: {value}\r\n")
+        block = archive.read(length)
+        if len(block) < length:
+            raise EOFError(f"record {record['record_id']} breaks off")
+        for name in ("record_id", "refers_to"):
+            record[name] = record[name] and record[name].strip("<>")
+        http = (record["content_type"] or "").lower().startswith("application/http")
+        head_end = block.find(b"\r\n\r\n") + 4 if http else 0
+        if http and (head_end < 4 or record["record_type"] == "revisit"):
+            head_end = length
+        record |= {"http_head": block[:head_end] or None, "payload": block[head_end:], "other_headers": "".join(others) or None,
+                   "page_id": record["page_id"] and int(record["page_id"])}
+        if record["record_type"] != "revisit":
+            record["payload_bytes"] = length - head_end
+        elif record["payload_bytes"]:
+            record["payload_bytes"] = int(record["payload_bytes"])
+        noted = (record["payload_digest"] or "").removeprefix("sha1:")
+        if record["record_type"] in ("response", "resource") and (not noted or ":" in noted):
+            noted = digest(record["payload"])
+        record["payload_digest"] = noted or None
+        yield record
+
+
+def read_archives(spark: SparkSession, path: str | list[str], with_payload: bool = True) -> DataFrame:
+    """All records below one or more folders, with the columns of ``RECORDS``; without payloads if only headers are needed.
+
+    A task holds the compressed bytes of one file at a time. ``page_id`` is null
+    for records of other crawlers, and ``payload_bytes`` for their revisits.
+    """
+    schema = RECORDS if with_payload else pa.schema(list(RECORDS)[:-2])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in (c for batch in batches for c in batch.column(0)):
-            rows = []
-            for record in parse(zlib.decompress(content.as_py(), 31)):
-                rows.append({n: record[n] for n in names})
-                if len(rows) == 200:
+            rows, held = [], 0
+            for record in parse(content.as_py()):
+                rows.append({name: record[name] for name in schema.names})
+                held += len(record["payload"]) if with_payload else 0
+                if len(rows) == 200 or held > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows = []
+                    rows, held = [], 0
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
-    fields = [c.split() for c in RECORDS.split(", ") if c.split()[0] in names]
-    schema = pa.schema([(n, types[t]) for n, t in fields])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("content").mapInArrow(split, ", ".join(f"{n} {t}" for n, t in fields))
+    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, _ddl(schema))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """A response record per row of ``pages`` (``page_id``, ``url``, ``html``); null html is an empty payload."""
+def page_records(pages: DataFrame, captured: Column | None = None) -> DataFrame:
+    """A response record per row of ``pages`` (``page_id``, ``url``, ``html``); null html is an empty payload.
+
+    ``captured`` is when a page was fetched, or else the present time. Record ids
+    differ between calls, so archives of several crawls can be deduplicated together.
+    """
+    crawl = uuid.uuid4()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads = [utf8(h.as_py()) for h in batch.column(3)]
-            names = [f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{row.as_py()}')}" for row in batch.column(0)]
-            n = batch.num_rows
-            yield pa.record_batch([pa.array(names, pa.string()), batch.column(1), batch.column(2), pa.array(["response"] * n, pa.string()),
-                                   pa.nulls(n, pa.string()), pa.array([digest(p) for p in payloads], pa.string()),
-                                   pa.array([len(p) for p in payloads], pa.int64()), pa.array(payloads, pa.binary())],
-                                  [c.split()[0] for c in RECORDS.split(", ")])
+            rows = []
+            for row in batch.to_pylist():
+                payload = utf8(row["html"])
+                rows.append(dict.fromkeys(RECORDS.names) | {
+                    "record_id": f"urn:uuid:{uuid.uuid5(crawl, str(row['row']))}", "page_id": row["page_id"], "url": row["url"],
+                    "date": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime(row["seconds"] or 0)), "record_type": "response",
+                    "content_type": "text/html", "payload_digest": digest(payload), "payload_bytes": len(payload), "payload": payload})
+            yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
-    return (pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", "html")
-            .mapInArrow(describe, RECORDS))
+    seconds = (F.current_timestamp() if captured is None else captured).cast("timestamp").cast("long")
+    return (pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", "html", seconds.alias("seconds"))
+            .mapInArrow(describe, _ddl(RECORDS)))
 
 
-def deduplicate_archives(spark: SparkSession, source: str, target: str, least_bytes: int = 0) -> None:
+def deduplicate_archives(spark: SparkSession, source: str | list[str], target: str, least_bytes: int = 0) -> None:
     """Rewrites the archives at ``source`` so that equal payloads of ``least_bytes`` or more are stored once.
 
     The record with the largest ``page_id`` stays a response; among equal ids
-    the larger record id, and a null id counts as smallest. Every other record
-    becomes a revisit.
+    the larger record id, and a null id counts as smallest. Every other response
+    becomes a revisit, and earlier revisits of such a payload refer to the one that
+    stays. Records of other kinds are kept as they are.
     """
     heads = read_archives(spark, source, with_payload=False)
+    whole = F.col("record_type").isin("response", "resource")
     order = F.struct(F.coalesce("page_id", F.lit(-2**63)), "record_id")
-    originals = (heads.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest", "payload_bytes")
-                 .agg(F.max(order).getField("record_id").alias("original"), F.count("*").alias("copies")).where("copies > 1"))
-    revisits = (heads.select("record_id", "payload_digest", "payload_bytes").join(originals, ["payload_digest", "payload_bytes"])
-                .where("record_id <> original").select("record_id", "original"))
+    originals = (heads.where(whole & (F.col("payload_bytes") >= least_bytes)).groupBy("payload_digest")
+                 .agg(F.max(F.struct(order.alias("order"), "record_id", "url", "date")).alias("original"), F.count("*").alias("copies"))
+                 .where("copies > 1"))
+    revisits = (heads.where(whole | (F.col("record_type") == "revisit")).select("record_id", "payload_digest").join(originals, "payload_digest")
+                .where("record_id <> original.record_id").select("record_id", "original"))
     merged = read_archives(spark, source).join(revisits, "record_id", "left")
     again = F.col("original").isNotNull()
-    write_archives(merged.select(
-        "record_id", "page_id", "url", F.when(again, "revisit").otherwise(F.col("record_type")).alias("record_type"),
-        F.coalesce("original", "refers_to").alias("refers_to"), "payload_digest", "payload_bytes",
-        F.when(~again, F.col("payload")).alias("payload")), target)
+    changed = {"record_type": F.lit("revisit"), "refers_to": F.col("original.record_id"), "refers_to_url": F.col("original.url"),
+               "refers_to_date": F.col("original.date"), "payload": F.lit(None)}
+    write_archives(merged.select(*(F.when(again, changed[name]).otherwise(F.col(name)).alias(name) if name in changed else name
+                                   for name in RECORDS.names)), target)

@@ -34,7 +34,7 @@ def test_stages(spark, tmp_path):
             kept.append({r.doc_id: r.text for r in docs.collect()})
     good, lines, single, clean = kept
     assert set(junk).isdisjoint(good) and set(texts) | set(shared) <= set(good)
-    assert set(lines) == set(good) and sum(passage in (t or "") for t in lines.values()) == 1
+    assert set(good) - set(lines) == {201} and sum(passage in (t or "") for t in lines.values()) == 1
     assert 200 not in single and set(texts) | set(shared) <= set(single)
     assert set(single) - set(clean) == {210}
     packed = docs.groupBy("doc_id").sum("length").count()
