@@ -22,8 +22,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes out passages that an earlier document has; every document stays, if need be with an empty text."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Takes out passages that an earlier document has. Documents of which nothing else is left go."""
+    cleaned = line_dedup.drop_repeated_lines(docs, removed="__removed")
+    kept = cleaned.where((F.col("__removed") == 0) | F.col("text").rlike(r"\S"))
+    return kept.drop("__removed").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
