@@ -2,8 +2,8 @@
 
 Archives are gzip files with a member per record, so a single record can be read
 from its offset. Those of other crawlers are read too, compressed or not, with all
-kinds of records. Deduplication shuffles only headers: of responses with equal
-payload digests one stays, and the others become revisit records that refer to it.
+kinds of records. Deduplication shuffles headers by payload digest: of responses with
+equal payloads one stays, and the others become revisit records that refer to it.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _BATCH_BYTES = 1 << 22
 _MEMBER_BYTES = (1 << 24) - 1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# Columns of a record with the header that holds each; the last four have none of that kind.
+# Columns of a record with the header that holds each.
 HEADERS = {"record_id": "WARC-Record-ID", "page_id": "X-Page-ID", "date": "WARC-Date", "url": "WARC-Target-URI", "record_type": "WARC-Type",
            "content_type": "Content-Type", "refers_to": "WARC-Refers-To", "refers_to_url": "WARC-Refers-To-Target-URI",
            "refers_to_date": "WARC-Refers-To-Date", "payload_digest": "WARC-Payload-Digest", "payload_bytes": "X-Payload-Length"}
@@ -77,10 +77,17 @@ def write_archives(records: DataFrame, path: str) -> None:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_of(batch, batch.num_columns - 1, _BATCH_BYTES):
-                yield pa.record_batch([pa.array([_compressed(record_bytes(r)) for r in part.to_pylist()], pa.binary())], ["value"])
+                yield _members(part.to_pylist())
 
-    (records.select(*RECORDS.names).mapInArrow(build, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    _write_members(records.select(*RECORDS.names).mapInArrow(build, "value binary"), path)
+
+
+def _members(rows: list[dict]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([_compressed(record_bytes(r)) for r in rows], pa.binary())], ["value"])
+
+
+def _write_members(members: DataFrame, path: str) -> None:
+    (members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def _headers(archive: BinaryIO) -> list[tuple[str, str]]:
@@ -135,27 +142,39 @@ def parse(content: bytes) -> Iterator[dict]:
         yield record
 
 
+def _batches(records: Iterator[dict]) -> Iterator[list[dict]]:
+    """Records in lists of bounded size."""
+    rows, held = [], 0
+    for record in records:
+        rows.append(record)
+        held += len(record["payload"] or b"")
+        if len(rows) == 200 or held > _BATCH_BYTES:
+            yield rows
+            rows, held = [], 0
+    if rows:
+        yield rows
+
+
+def _files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "content")
+
+
+def _read(files: DataFrame, schema: pa.Schema) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, content in (row for batch in batches for row in zip(*batch.columns)):
+            for rows in _batches(parse(content.as_py())):
+                yield pa.RecordBatch.from_pylist([{**r, "file": file.as_py()} for r in rows], schema)
+
+    return files.mapInArrow(split, _ddl(schema))
+
+
 def read_archives(spark: SparkSession, path: str | list[str], with_payload: bool = True) -> DataFrame:
     """All records below one or more folders, with the columns of ``RECORDS``; without payloads if only headers are needed.
 
     A task holds the compressed bytes of one file at a time. ``page_id`` is null
     for records of other crawlers, and ``payload_bytes`` for their revisits.
     """
-    schema = RECORDS if with_payload else pa.schema(list(RECORDS)[:-2])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (c for batch in batches for c in batch.column(0)):
-            rows, held = [], 0
-            for record in parse(content.as_py()):
-                rows.append({name: record[name] for name in schema.names})
-                held += len(record["payload"]) if with_payload else 0
-                if len(rows) == 200 or held > _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, _ddl(schema))
+    return _read(_files(spark, path), RECORDS if with_payload else pa.schema(list(RECORDS)[:-2]))
 
 
 def page_records(pages: DataFrame, captured: Column | None = None) -> DataFrame:
@@ -190,17 +209,23 @@ def deduplicate_archives(spark: SparkSession, source: str | list[str], target: s
     becomes a revisit, and earlier revisits of such a payload refer to the one that
     stays. Records of other kinds are kept as they are.
     """
-    heads = read_archives(spark, source, with_payload=False)
+    columns = ["record_id", "page_id", "url", "date", "record_type", "payload_digest", "payload_bytes"]
+    heads = _read(_files(spark, source), pa.schema([*(RECORDS.field(c) for c in columns), ("file", pa.string())]))
     whole = F.col("record_type").isin("response", "resource")
     order = F.struct(F.coalesce("page_id", F.lit(-2**63)), "record_id")
     originals = (heads.where(whole & (F.col("payload_bytes") >= least_bytes)).groupBy("payload_digest")
                  .agg(F.max(F.struct(order.alias("order"), "record_id", "url", "date")).alias("original"), F.count("*").alias("copies"))
                  .where("copies > 1"))
-    revisits = (heads.where(whole | (F.col("record_type") == "revisit")).select("record_id", "payload_digest").join(originals, "payload_digest")
-                .where("record_id <> original.record_id").select("record_id", "original"))
-    merged = read_archives(spark, source).join(revisits, "record_id", "left")
-    again = F.col("original").isNotNull()
-    changed = {"record_type": F.lit("revisit"), "refers_to": F.col("original.record_id"), "refers_to_url": F.col("original.url"),
-               "refers_to_date": F.col("original.date"), "payload": F.lit(None)}
-    write_archives(merged.select(*(F.when(again, changed[name]).otherwise(F.col(name)).alias(name) if name in changed else name
-                                   for name in RECORDS.names)), target)
+    revisits = (heads.where(whole | (F.col("record_type") == "revisit")).join(originals, "payload_digest").where("record_id <> original.record_id")
+                .groupBy("file").agg(F.collect_list(F.struct("record_id", F.col("original.record_id").alias("refers_to"), F.col("original.url").alias("refers_to_url"),
+                                                             F.col("original.date").alias("refers_to_date"))).alias("revisits")))
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content, found in (row for batch in batches for row in zip(*batch.columns)):
+            changes = {r["record_id"]: r | {"record_type": "revisit", "payload": None} for r in found.as_py() or []}
+            for rows in _batches(r | changes.get(r["record_id"], {}) for r in parse(content.as_py())):
+                yield _members(rows)
+
+    # Compressed archives meet the list of their own revisits, so no payload is shuffled by itself.
+    merged = _files(spark, source).join(revisits, "file", "left").select("content", "revisits")
+    _write_members(merged.mapInArrow(rewrite, "value binary"), target)
