@@ -39,6 +39,7 @@ COUNT_GROUPS = (16, 4096)  # fewest and most coordinates of a count vector
 PIVOTS = 8  # members that a block is compared with before it is searched; any number gives the same links
 LEAF = 32  # points of an R-tree leaf
 TILE = 2048  # members of a block that are searched in one piece
+COUNTS_AT_ONCE = 1 << 22  # bounds the memory that comparing pairs takes
 
 
 def _enough(overlap, sizes):
@@ -82,15 +83,20 @@ def packed(counts: np.ndarray) -> bytes:
     return bytes([width]) + counts.astype(f"<u{width}").tobytes()
 
 
-def unpacked(vectors: list[bytes]) -> list[np.ndarray]:
-    """Count vectors over as many groups as the shortest of them has."""
-    groups = min((len(v) - 1) // v[0] for v in vectors)
-    return [fold(np.frombuffer(v, f"<u{v[0]}", offset=1).astype(np.int32), groups) for v in vectors]
+def unpacked(vector: bytes) -> np.ndarray:
+    """The count vector that ``packed`` wrote."""
+    return np.frombuffer(vector, f"<u{vector[0]}", offset=1).astype(np.int32)
 
 
 def fold(counts: np.ndarray, groups: int) -> np.ndarray:
     """The same counts over fewer groups."""
-    return counts.reshape(-1, groups).sum(axis=0)
+    return counts.reshape(-1, groups).sum(axis=0, dtype=np.int32)
+
+
+def folded(vectors: list[np.ndarray]) -> np.ndarray:
+    """Count vectors over as many groups as the shortest of them has."""
+    groups = min(map(len, vectors))
+    return np.stack([fold(v, groups) for v in vectors])
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -175,6 +181,24 @@ def close_points(vectors: np.ndarray, sizes: np.ndarray, groups: np.ndarray) ->
     return np.concatenate(left), np.concatenate(right)
 
 
+def still_close(vectors: list[np.ndarray], sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of points allow the similarity when each pair is compared on all groups that both have."""
+    lengths = np.array([len(v) for v in vectors])
+    shared = np.minimum(lengths[a], lengths[b])
+    keep = np.zeros(len(a), bool)
+    for groups in np.unique(shared):
+        pairs = np.flatnonzero(shared == groups)
+        members, places = np.unique(np.stack((a[pairs], b[pairs])), return_inverse=True)
+        counts = folded([vectors[m] for m in members] + [np.zeros(groups, np.int32)])
+        places = places.reshape(2, -1)
+        step = max(1, COUNTS_AT_ONCE // int(groups))
+        for first in range(0, len(pairs), step):
+            one, two = places[:, first:first + step]
+            here = pairs[first:first + step]
+            keep[here] = _enough(np.minimum(counts[one], counts[two]).sum(axis=1), sizes[a[here]] + sizes[b[here]])
+    return keep
+
+
 def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
     return (members.join(roots, members["set_id"] == roots["node"], "left")
             .select("block", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
@@ -194,10 +218,12 @@ def _search(members: DataFrame) -> DataFrame:
     """Candidate pairs of the blocks; ``members`` has block, tile, set_id, root, size and vector."""
 
     def pairs(table: pa.Table) -> pa.Table:
-        vectors = np.stack(unpacked(table.column("vector").to_pylist()))
-        names = table.column("set_id").to_numpy()
-        a, b = close_points(vectors, table.column("n").to_numpy(), table.column("root").to_numpy())
-        return names[a], names[b]
+        vectors = [unpacked(v) for v in table.column("vector").to_pylist()]
+        names, sizes = table.column("set_id").to_numpy(), table.column("n").to_numpy()
+        # A block's points share the groups of its smallest set in the search, and each pair its own ones after it.
+        a, b = close_points(folded(vectors), sizes, table.column("root").to_numpy())
+        keep = still_close(vectors, sizes, a, b)
+        return names[a[keep]], names[b[keep]]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(table: pa.Table) -> pa.RecordBatch:
@@ -242,7 +268,7 @@ def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for u, v, n in zip(batch.column("u").to_pylist(), batch.column("v").to_pylist(), batch.column("n").to_pylist()):
-                keep.append(bool(_enough(np.minimum(*unpacked([u, v])).sum(), n)))
+                keep.append(bool(_enough(np.minimum(*folded([unpacked(u), unpacked(v)])).sum(), n)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one = sets.select(F.col("set_id").alias("a"), F.col("vector").alias("u"), F.col("n").alias("m"))
@@ -322,8 +348,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     mixed = (rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("members")).where("low < high").select("block", "members"))
     open_blocks = rooted.join(mixed, "block").join(sets.select("set_id", "vector"), "set_id")
-    # A block's points share the coordinates of its smallest set; pairs are bounded once more on all they have.
-    more = _verified(kept(_bounded(kept(_search(open_blocks), "candidates"), sets), "near-candidates"), docs, sets)
+    more = _verified(kept(_search(open_blocks), "near-candidates"), docs, sets)
     roots = connected_components(links.union(kept(more, "more-links")))
 
     named = sets.select("set_id", "doc_id").join(roots, F.col("set_id") == F.col("node"), "left") \

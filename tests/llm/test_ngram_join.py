@@ -95,5 +95,22 @@ def test_short_texts_hashed_together_give_the_shingles_of_each_alone():
 
 def test_packed_count_vectors_keep_large_counts():
     small, large = np.arange(16, dtype=np.int32), np.full(32, 70_000, np.int32)
-    one, two = ngram_join.unpacked([ngram_join.packed(small), ngram_join.packed(large)])
+    one, two = ngram_join.folded([ngram_join.unpacked(ngram_join.packed(v)) for v in (small, large)])
     assert one.tolist() == small.tolist() and two.tolist() == [140_000] * 16
+
+
+def test_pairs_are_compared_on_all_groups_they_share(monkeypatch):
+    monkeypatch.setattr(ngram_join, "COUNTS_AT_ONCE", 100)
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 2**63, 3000, np.uint64)
+    sets = [np.unique(np.concatenate((base[:n - e], rng.integers(0, 2**63, e, np.uint64)))) for n in (20, 90, 100, 1000, 1100) for e in (0, 3, 15, n // 4)]
+    vectors, sizes = [ngram_join.count_vector(s) for s in sets], np.array([len(s) for s in sets])
+    a, b = np.triu_indices(len(sets), 1)
+    kept = ngram_join.still_close(vectors, sizes, a, b)
+    for i, j, keep in zip(a, b, kept):
+        groups = min(len(vectors[i]), len(vectors[j]))
+        bound = np.minimum(ngram_join.fold(vectors[i], groups), ngram_join.fold(vectors[j], groups)).sum()
+        assert keep == (7 * bound >= 3 * (sizes[i] + sizes[j]))
+        assert keep or 7 * len(np.intersect1d(sets[i], sets[j])) < 3 * (sizes[i] + sizes[j])
+    assert 0 < kept.sum() < len(kept)
+    assert not len(ngram_join.still_close(vectors, sizes, a[:0], b[:0]))
