@@ -38,6 +38,7 @@ FREQUENT_SHINGLES = 1 << 16  # size of the list of shingles that go last; any li
 COUNT_GROUPS = (16, 4096)  # fewest and most coordinates of a count vector
 PIVOTS = 8  # members that a block is compared with before it is searched; any number gives the same links
 LEAF = 32  # points of an R-tree leaf
+LOWEST_BLOCKS = 64  # blocks noted with each member to tell pairs that another block finds too; any number gives the same links
 TILE = 2048  # members of a block that are searched in one piece
 COUNTS_AT_ONCE = 1 << 22  # bounds the memory that comparing pairs takes
 
@@ -215,13 +216,20 @@ def _pivot_pairs(rooted: DataFrame) -> DataFrame:
 
 
 def _search(members: DataFrame) -> DataFrame:
-    """Candidate pairs of the blocks; ``members`` has block, tile, set_id, root, size and vector."""
+    """Candidate pairs of the blocks; ``members`` has block, how many members it has, set_id, root, n, vector and lowest_blocks.
+
+    Near copies share many blocks. A pair leaves the lowest block that both are in, as far as their lowest blocks are noted.
+    """
 
     def pairs(table: pa.Table) -> pa.Table:
         vectors = [unpacked(v) for v in table.column("vector").to_pylist()]
         names, sizes = table.column("set_id").to_numpy(), table.column("n").to_numpy()
         # A block's points share the groups of its smallest set in the search, and each pair its own ones after it.
         a, b = close_points(folded(vectors), sizes, table.column("root").to_numpy())
+        block = table.column("block")[0].as_py()
+        lower = [{other for other in blocks if other < block} for blocks in table.column("lowest_blocks").to_pylist()]
+        new = np.fromiter((lower[i].isdisjoint(lower[j]) for i, j in zip(a.tolist(), b.tolist())), bool, len(a))
+        a, b = a[new], b[new]
         keep = still_close(vectors, sizes, a, b)
         return names[a[keep]], names[b[keep]]
 
@@ -256,7 +264,7 @@ def _search(members: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("set_id"), tiles).cast("int")
     spread = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     keyed = spread.select("block", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
-                          "set_id", "root", "n", "vector")
+                          "set_id", "root", "n", "vector", "lowest_blocks")
     return (keyed.repartition("block", "one", "two").sortWithinPartitions("block", "one", "two")
             .mapInArrow(cut, "a long, b long").distinct())
 
@@ -347,7 +355,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rooted = _rooted(others, roots)
     mixed = (rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("members")).where("low < high").select("block", "members"))
-    open_blocks = rooted.join(mixed, "block").join(sets.select("set_id", "vector"), "set_id")
+    unsettled = rooted.join(mixed, "block")
+    lowest = unsettled.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_set("block")), 1, LOWEST_BLOCKS).alias("lowest_blocks"))
+    open_blocks = unsettled.join(sets.select("set_id", "vector").join(lowest, "set_id"), "set_id")
     more = _verified(kept(_search(open_blocks), "near-candidates"), docs, sets)
     roots = connected_components(links.union(kept(more, "more-links")))
 
