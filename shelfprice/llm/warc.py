@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm.text import slices_of, utf8
+from shelfprice.session import run_dir
 
 RECORDS_PER_FILE = 2000
 _BATCH_BYTES = 1 << 22
@@ -210,7 +211,9 @@ def deduplicate_archives(spark: SparkSession, source: str | list[str], target: s
     stays. Records of other kinds are kept as they are.
     """
     columns = ["record_id", "page_id", "url", "date", "record_type", "payload_digest", "payload_bytes"]
-    heads = _read(_files(spark, source), pa.schema([*(RECORDS.field(c) for c in columns), ("file", pa.string())]))
+    listed = run_dir(spark, "archive-headers")
+    _read(_files(spark, source), pa.schema([*(RECORDS.field(c) for c in columns), ("file", pa.string())])).write.parquet(listed)
+    heads = spark.read.parquet(listed)
     whole = F.col("record_type").isin("response", "resource")
     order = F.struct(F.coalesce("page_id", F.lit(-2**63)), "record_id")
     originals = (heads.where(whole & (F.col("payload_bytes") >= least_bytes)).groupBy("payload_digest")
