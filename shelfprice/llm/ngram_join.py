@@ -38,7 +38,7 @@ FREQUENT_SHINGLES = 1 << 16  # size of the list of shingles that go last; any li
 COUNT_GROUPS = (16, 4096)  # fewest and most coordinates of a count vector
 PIVOTS = 8  # members that a block is compared with before it is searched; any number gives the same links
 LEAF = 32  # points of an R-tree leaf
-LOWEST_BLOCKS = 64  # blocks noted with each member to tell pairs that another block finds too; any number gives the same links
+LOWEST_BLOCKS = 16  # blocks noted with each member to tell pairs that another block finds too; any number gives the same links
 TILE = 2048  # members of a block that are searched in one piece
 COUNTS_AT_ONCE = 1 << 22  # bounds the memory that comparing pairs takes
 
