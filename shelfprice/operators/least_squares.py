@@ -82,3 +82,9 @@ def fit_with_levels(levels: dict[object, Moments]) -> LeveledFit:
     n = sum(m.n for m in levels.values())
     intercepts[None] = sum(m.n * intercepts[level] for level, m in levels.items()) / n
     return LeveledFit(n, slopes, intercepts, float(sum(m.n * m.means[-1] for m in levels.values()) / n))
+
+
+def explained(products: np.ndarray, columns: list[int]) -> float:
+    """The part of the last column's squared sum that least squares explains from the given columns."""
+    target = products[columns, -1]
+    return float(target @ solve(products[np.ix_(columns, columns)], target)) if columns else 0.0
