@@ -106,8 +106,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with ``contaminated`` and the sorted ``item_ids`` found in each text."""
-    found = find_items(docs, benchmark).groupBy(F.col("doc_id").alias("__id")).agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    return (docs.join(found, F.col("doc_id") == F.col("__id"), "left").drop("__id")
-            .withColumn("contaminated", F.col("item_ids").isNotNull())
-            .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<long>"))))
+    """``docs`` with ``contaminated`` and the sorted ``item_ids`` found in each text.
+
+    Columns that ``docs`` already has under these names are replaced.
+    """
+    found = find_items(docs, benchmark).groupBy(F.col("doc_id").alias("__id")).agg(F.array_sort(F.collect_set("item_id")).alias("__items"))
+    none = F.array().cast(found.schema["__items"].dataType)
+    return (docs.drop("contaminated", "item_ids").join(found, F.col("doc_id") == F.col("__id"), "left")
+            .withColumns({"contaminated": F.col("__items").isNotNull(), "item_ids": F.coalesce("__items", none)}).drop("__id", "__items"))

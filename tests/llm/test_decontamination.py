@@ -30,6 +30,10 @@ def test_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in find_items(docs, benchmark).collect()} == want
     marked = mark_contaminated(docs.where("doc_id <> 102").withColumn("word", F.lit(1)), benchmark).collect()
     assert {r.doc_id for r in marked if r.contaminated} == {d for d, _ in want if d != 102} and len(marked) == 62
+    clashing = docs.where("doc_id <> 102").selectExpr("doc_id", "text", "'x' item_ids", "1 item_id", "2 tokens", "3 contaminated", "4 hash")
+    again = mark_contaminated(clashing, benchmark)
+    assert {r.doc_id: r.item_ids for r in again.collect()} == {r.doc_id: r.item_ids for r in marked}
+    assert again.columns == ["doc_id", "text", "item_id", "tokens", "hash", "contaminated", "item_ids"]
     assert find_items(docs, benchmark.limit(0)).count() == find_items(docs.limit(0), benchmark).count() == 0
 
 
