@@ -78,7 +78,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     home = run_dir(spark, "archives")
     warc.write_archives(warc.page_records(read_table(spark, folder, "pages")), f"{home}/crawl")
     warc.deduplicate_archives(spark, f"{home}/crawl", f"{home}/deduplicated")
-    records = warc.read_archives(spark, f"{home}/deduplicated", with_payload=False)
+    # Both sides of the join come from one reading of the archives.
+    (warc.read_archives(spark, f"{home}/deduplicated", with_payload=False)
+     .select("record_id", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").write.parquet(f"{home}/records"))
+    records = spark.read.parquet(f"{home}/records")
     pages = records.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"))
     return (records.join(pages.join(records.select("refers_to").distinct(), "refers_to", "left_semi"), "refers_to", "left")
             .select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to")))
