@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.operators import modeling as ml
-from shelfprice.plans import modeling
+from shelfprice.plans import listings, modeling
 from shelfprice.plans.listings import FEATURE_COLUMNS
 from shelfprice.plans.scoring import score_raw
 
@@ -113,3 +113,23 @@ def test_split_share_is_within_bound(spark, sf001):
     n = sum(counts.values())
     assert n >= 10000
     assert abs(counts["test"] - 0.3 * n) <= 0.01 * n
+
+
+def test_poisson_predictions_add_up_to_the_prices(fit_rows):
+    """With an intercept and a log link, the fitted means have the label's sum."""
+    out = _predict("glm_poisson", fit_rows)
+    assert (out["prediction"] > 0).all()
+    assert out["prediction"].sum() == pytest.approx(out["price"].sum(), rel=1e-4)
+
+
+def test_factorization_machine_is_closer_than_the_mean(fit_rows):
+    out = _predict("factorization_machine", fit_rows)
+    assert np.sqrt(np.mean((out["price"] - out["prediction"]) ** 2)) < out["price"].std(ddof=0)
+
+
+def test_approximate_medians_are_near_the_exact_ones(spark, sf001):
+    exact, near = (job(spark, sf001).collect() for job in (listings.median_fill_values, listings.approx_median_fill_values))
+    values = lambda rows: {r[0]: [v for v in r if isinstance(v, float)] for r in rows}
+    assert set(values(exact)) == set(values(near))
+    for column, found in values(near).items():
+        assert found[0] == pytest.approx(values(exact)[column][0], rel=0.02)
