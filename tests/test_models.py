@@ -4,6 +4,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import FMRegressor
 from pyspark.sql import functions as F
 
 from shelfprice.operators import modeling as ml
@@ -133,3 +135,19 @@ def test_approximate_medians_are_near_the_exact_ones(spark, sf001):
     assert set(values(exact)) == set(values(near))
     for column, found in values(near).items():
         assert found[0] == pytest.approx(values(exact)[column][0], rel=0.02)
+
+
+def test_factorization_machine_reads_rows_once_for_all_steps(spark, fit_rows):
+    rows = Pipeline(stages=ml.feature_stages(FEATURE_COLUMNS)).fit(fit_rows).transform(fit_rows).select("features", "price")
+    sc, passes = spark.sparkContext, []
+    for steps in (3, 60):
+        fitted = ml.regressor("factorization_machine", "price", FEATURE_COLUMNS).setMaxIter(steps)
+        sc.setJobGroup(f"steps-{steps}", "one fit")
+        model = fitted.fit(rows)
+        passes.append(len(sc.statusTracker().getJobIdsForGroup(f"steps-{steps}")))
+        sc.setJobGroup("other", "other jobs")
+    assert passes[0] == passes[1]
+    plain = FMRegressor(labelCol="price", factorSize=8, maxIter=60, seed=ml.SEED).fit(rows)
+    assert np.allclose(model.factors.toArray(), plain.factors.toArray(), atol=1e-9)
+    assert np.allclose(model.linear.toArray(), plain.linear.toArray(), atol=1e-9)
+    assert model.intercept == pytest.approx(plain.intercept, abs=1e-9)
