@@ -33,6 +33,7 @@ def read_snapshot(spark: SparkSession, path: str, format: str = "parquet", versi
 # Token written, unquoted, for NULL. Spark's reader compares values with the
 # null token after unquoting, so the empty string cannot double as NULL.
 NULL_TOKEN = "\\N"
+CSV_FILE_ROWS = 200_000
 
 
 def _texts(df: DataFrame, change) -> DataFrame:
@@ -53,10 +54,14 @@ def _unescape(df: DataFrame, null_token: str) -> DataFrame:
     return _texts(df, lambda c: F.when(_ends_like(c, "+", null_token), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
-def write_csv(df: DataFrame, path: str, null_token: str = NULL_TOKEN) -> None:
-    """Headed CSV replacing the folder; text is always quoted so spaces, empties and breaks survive."""
+def write_csv(df: DataFrame, path: str, null_token: str = NULL_TOKEN, file_rows: int = CSV_FILE_ROWS) -> None:
+    """Headed CSV replacing the folder; text is always quoted so spaces, empties and breaks survive.
+
+    No file gets more than ``file_rows`` rows, because a file with line breaks in its texts is read by one task.
+    """
     (_escape(df, null_token).write.mode("overwrite")
      .option("header", True)
+     .option("maxRecordsPerFile", file_rows)
      .option("quoteAll", True)
      .option("escape", '"')
      .option("emptyValue", '""')
@@ -72,7 +77,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Reads headed CSV, with a declared schema when given (inference otherwise).
 
     ``multi_line`` lets quoted values hold line breaks; such files are read
-    whole by one task each, so write many moderate files rather than one.
+    whole by one task each, so ``write_csv`` limits the rows of a file.
     """
     reader = (spark.read.option("header", True)
               .option("multiLine", multi_line)

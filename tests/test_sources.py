@@ -196,6 +196,14 @@ def test_keys_by_exact_name_and_numbers_by_how_they_are_written(spark):
     assert (inferred["n"], inferred["x"], inferred["y"]) == ("bigint", "double", "double")
 
 
+def test_csv_files_have_bounded_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-rows-"), "zone")
+    df = spark.range(1000).selectExpr("id", "concat('a\n', id) as t").coalesce(1)
+    write_csv(df, path, file_rows=300)
+    files = read_csv(spark, path, schema=df.schema).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [100, 300, 300, 300]
+
+
 def test_csv_keeps_texts_that_read_like_its_null_token(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "zone")
     texts = ["\\N", "\\\\N", "N", "\\", "", None, "a\n\\N", "\\N\n"]
