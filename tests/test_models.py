@@ -110,6 +110,18 @@ def test_scoring_keeps_records_aligned(spark, data_root):
     assert rows[0]["prediction"] == pytest.approx(rows[2]["prediction"], rel=1e-12)
 
 
+def test_scoring_works_out_each_feature_once(spark, data_root):
+    from shelfprice.plans.scoring import score_decoded
+    from shelfprice.sources import records as rec
+
+    model, _, _ = modeling.saved_linear_model(spark, os.path.join(data_root, "sf0.001"))
+    requests = spark.read.parquet(os.path.join(data_root, "sf0.001", "score_requests.parquet"))
+    plan = score_decoded(model, rec.decode(requests))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert any("coalesce" in line for line in filters)  # the model's own filter for incomplete rows
+    assert not any("variant" in line or "indicators" in line for line in filters)
+
+
 def test_split_share_is_within_bound(spark, sf001):
     counts = {r["split"]: r["rows"] for r in modeling.split_train_test(spark, sf001).collect()}
     n = sum(counts.values())
