@@ -224,3 +224,13 @@ def test_uniqueness_ratio_of_empty_table_is_null(spark):
     assert (row["rows"], row["distinct"], row["ratio"]) == (0, 0, None)
     row = prof.uniqueness_ratio(spark.createDataFrame([("a",), ("a",), (None,)], "asin string"), "asin").first()
     assert (row["rows"], row["distinct"]) == (3, 2) and abs(row["ratio"] - 2 / 3) < 1e-12
+
+
+def test_large_tables_are_dealt_evenly_by_rows(spark):
+    from shelfprice.operators.parallelism import in_even_parts
+
+    df = spark.range(20000).selectExpr("id", "id % 7 as kind").coalesce(1)
+    dealt = in_even_parts(df, 20000, rows_per_task=1000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 1300
+    assert in_even_parts(df, 20000) is df
