@@ -87,6 +87,21 @@ def test_request_decoding(spark):
     assert reasons == {3: "wrong_shape", 4: "null_body", 5: "malformed_json"}
 
 
+def test_each_indicator_is_read_once(spark):
+    requests = spark.createDataFrame([(1, "function", "[]")], "request_id long, endpoint string, body string")
+    plan = rec.decode(requests).select("indicators")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("SchemaOfVariant.schemaOfVariant(") == 1
+
+
+def test_only_whole_numbers_count_as_indicators(spark):
+    # Made up for the test: every kind of JSON value under an indicator's key.
+    values = {"a": "1", "b": "1.0", "c": "1.5", "d": '"1"', "e": "true", "f": "null", "g": "3e9", "h": "[1]", "i": "1e0"}
+    body = "[{" + ", ".join(f'"product_title_{k}": {v}' for k, v in values.items()) + ', "price": 2}]'
+    requests = spark.createDataFrame([(1, "function", body)], "request_id long, endpoint string, body string")
+    got = rec.decode(requests).first()["indicators"]
+    assert got == {f"product_title_{k}": 1 if k in "abi" else None for k in values}
+
+
 def test_csv_round_trip_keeps_text(spark):
     # Made-up awkward text values.
     rows = [("a,b", ' "quoted" ', "line\nbreak", 1.5, T0.replace(microsecond=123456)),
