@@ -60,3 +60,23 @@ def test_a_full_memory_of_words_loses_none(monkeypatch, tokenizer_file):
         ids = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(tokenizer.encode(pa.array([text]))[0], "<u4").tolist() == ids
         assert tokenizer.count(text) == len(ids)
+
+
+def test_new_words_are_encoded_together_and_once(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    real, seen = tokenizer.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return real.encode_batch_fast(texts, **options)
+
+    tokenizer.tokenizer = Recorder()
+    rng = random.Random(4)
+    # Made-up words, each also with marks after it, and some that hold a full stop or the name of a special token.
+    words = ["".join(rng.choices("abcdeé19", k=9)) for _ in range(500)]
+    text = " ".join([w + mark for w in words for mark in ("", ",", ".", "!?", "'s.")] + ["3.14.", "...", "a.'s", "<|endoftext|>."])
+    found = np.frombuffer(tokenizer.encode(pa.array([text]))[0], "<u4").tolist()
+    assert found == real.encode(text, add_special_tokens=False).ids
+    assert len(seen) < 250 and sum(t.count(words[0]) for t in seen) <= 5
