@@ -80,3 +80,15 @@ def test_new_words_are_encoded_together_and_once(tokenizer_file):
     found = np.frombuffer(tokenizer.encode(pa.array([text]))[0], "<u4").tolist()
     assert found == real.encode(text, add_special_tokens=False).ids
     assert len(seen) < 250 and sum(t.count(words[0]) for t in seen) <= 5
+
+
+def test_new_words_do_not_walk_through_the_memory(tokenizer_file):
+    class Memory(dict):
+        def __iter__(self):
+            raise AssertionError("reads all remembered words")
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    tokenizer.words = Memory(tokenizer.words)
+    text = "one two, three. e.g. four!"
+    assert tokenizer.count(text) == len(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids)
