@@ -234,3 +234,11 @@ def test_large_tables_are_dealt_evenly_by_rows(spark):
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 20 and max(sizes) < 1300
     assert in_even_parts(df, 20000) is df
+
+
+def test_tasks_of_a_large_table_get_at_most_a_quarter_of_a_million_rows(spark):
+    from shelfprice.operators.parallelism import in_even_parts
+
+    cores = spark.sparkContext.defaultParallelism
+    dealt = in_even_parts(spark.range(10), 250_000 * cores + 1)
+    assert dealt.rdd.getNumPartitions() == cores + 1
